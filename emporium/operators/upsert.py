@@ -1,0 +1,120 @@
+"""Keyed upsert and overwrite of path-addressed Parquet tables.
+
+A keyed upsert (slowly changing dimension, type 1) replaces every target row
+whose key appears in the source, NULLs included, inserts new keys and keeps
+all other target rows; nothing is ever deleted.  Keys compare null-safely,
+so a NULL key matches a NULL key and is not inserted twice.
+
+Plain Parquet has no transaction log, so the merge is written to a staging
+folder first and the table is then replaced from there: the plan never
+overwrites the files it is reading.  When the source holds no row that the
+target lacks, nothing is written at all, so a rerun on the same input leaves
+the table untouched.  The write goes through a ``rebalance`` hint so adaptive
+execution splits partitions that a hot key or a busy day would make large.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from emporium.sources.lake import hadoop_path, path_exists, remove_own_folder
+
+
+def null_safe_key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def merge_keyed(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose key is absent from the source, plus every source row."""
+    src_keys = source.select(*keys).distinct()
+    kept = target.join(src_keys, null_safe_key_condition(target, src_keys, keys), "left_anti")
+    return kept.unionByName(source.select(*target.columns))
+
+
+def _write(df: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
+    if partition_by:
+        writer = df.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by)
+    else:
+        writer = df.hint("rebalance").write.mode(mode)
+    writer.parquet(path)
+
+
+def overwrite_table(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    staging: str,
+    partition_by: str | None = None,
+) -> None:
+    """Replace the table at ``path`` by ``df`` (which may read ``path``)."""
+    _write(df, staging, partition_by, "overwrite")
+    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    _write(staged, path, partition_by, "overwrite")
+    remove_own_folder(spark, staging)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def upsert(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    staging: str,
+    partition_by: str | None = None,
+) -> bool:
+    """Upsert ``source`` (one row per key) into the table at ``path``.
+
+    Returns whether anything was written.  The table is created on first
+    use.  The caller makes the source unique per key.
+    """
+    if not path_exists(spark, path):
+        _write(source, path, partition_by, "errorifexists")
+        return True
+    target = read_table(spark, path, source.schema)
+    if source.subtract(target).isEmpty():
+        return False
+    overwrite_table(spark, merge_keyed(target, source, keys), path, staging, partition_by)
+    return True
+
+
+def replace(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    staging: str,
+    partition_by: str | None = None,
+) -> bool:
+    """Replace the whole table by ``source`` unless it already holds exactly those rows."""
+    if path_exists(spark, path):
+        target = read_table(spark, path, source.schema)
+        if source.exceptAll(target).isEmpty() and target.exceptAll(source).isEmpty():
+            return False
+        overwrite_table(spark, source, path, staging, partition_by)
+        return True
+    _write(source, path, partition_by, "errorifexists")
+    return True
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    """Number of data files under ``path`` (for layout checks)."""
+    fs, p = hadoop_path(spark, path)
+    it = fs.listFiles(p, True)
+    n = 0
+    while it.hasNext():
+        name = it.next().getPath().getName()
+        if name.endswith(".parquet"):
+            n += 1
+    return n
+
+
+def with_month_partition(df: DataFrame, date_col: str, name: str = "date_month") -> DataFrame:
+    """Add the first day of the month of ``date_col`` as a partition column."""
+    return df.withColumn(name, F.trunc(F.col(date_col), "month"))
