@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from emporium.functions import rules
 from emporium.operators.calendar import DEFAULT_END, DEFAULT_START, date_spine
 from emporium.operators.upsert import read_table, replace, upsert, with_month_partition
-from emporium.plans.silver import Silver
+from emporium.plans.silver import SILVER_CTES, Silver
 from emporium.sources.lake import Lake, default_lake_root
 
 DEFAULT_AS_OF = "2019-01-01 00:00:00"
@@ -279,3 +279,52 @@ def fact_logistics_job(
 ) -> DataFrame:
     """Build and upsert the order-level logistics fact as of ``as_of``."""
     return _gold_job(spark, root, "fact_logistics", lake_root, as_of)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+
+GOLD_CTES = f"""{SILVER_CTES},
+dim_date AS (
+  SELECT d AS date_key, year(d) AS year, month(d) AS month, day(d) AS day, quarter(d) AS quarter,
+    dayofweek(d) + 1 AS day_of_week, dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend,
+    month(d) IN (11, 12) AS is_holiday_season
+  FROM (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
+),
+dim_product AS (
+  SELECT product_id AS product_key, product_category_name AS category, weight_g, length_cm, height_cm,
+    width_cm, volume_cm3, weight_class FROM silver_products
+),
+dim_customer AS (
+  SELECT c.customer_id AS customer_key, c.customer_unique_id, c.customer_city, c.customer_state,
+    g.lat AS customer_lat, g.lng AS customer_lng
+  FROM silver_customers c LEFT JOIN silver_geolocation g ON c.customer_zip_code_prefix = g.geolocation_zip_code_prefix
+),
+dim_seller AS (
+  SELECT s.seller_id AS seller_key, s.seller_city, s.seller_state, g.lat AS seller_lat, g.lng AS seller_lng
+  FROM silver_sellers s LEFT JOIN silver_geolocation g ON s.seller_zip_code_prefix = g.geolocation_zip_code_prefix
+),
+fact_sales AS (
+  SELECT o.order_id, i.order_item_id, o.customer_id AS customer_key, i.product_id AS product_key,
+    i.seller_id AS seller_key, o.order_purchase_date AS date_key, i.price AS sales_amount,
+    i.freight_value AS freight_amount, i.price + i.freight_value AS total_amount, o.order_status,
+    coalesce(i.price > 500, false) AS is_high_ticket
+  FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
+),
+fact_logistics AS (
+  SELECT order_id, customer_id AS customer_key, order_purchase_date AS date_key, purchase_ts, approved_ts,
+    delivered_ts, estimated_ts, lead_time_days, delay_days,
+    CASE WHEN order_status = 'canceled' THEN 'Canceled'
+         WHEN order_status = 'delivered' THEN CASE WHEN delay_days > 0 THEN 'Delivered Late' ELSE 'Delivered OnTime' END
+         WHEN estimated_ts < TIMESTAMP '2019-01-01 00:00:00' THEN 'Delayed In Transit'
+         ELSE 'In Transit OnTime' END AS delivery_status_detail,
+    CASE WHEN lead_time_days <= 2 THEN 'Flash (<48h)' WHEN lead_time_days <= 7 THEN 'Standard (1w)'
+         ELSE 'Slow (>1w)' END AS speed_class
+  FROM silver_orders
+)
+"""
+
+DIM_PRODUCT_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_product"
+DIM_CUSTOMER_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_customer"
+DIM_SELLER_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_seller"
+FACT_SALES_SQL = f"WITH {GOLD_CTES} SELECT * FROM fact_sales"
+FACT_LOGISTICS_SQL = f"WITH {GOLD_CTES} SELECT * FROM fact_logistics"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.rules import round_half_up_mean
-from emporium.plans.gold import DEFAULT_AS_OF, Gold
+from emporium.plans.gold import DEFAULT_AS_OF, GOLD_CTES, Gold
 
 DELIVERY_SLA_SINCE = "2017-01-01"
 TOP_CATEGORIES_K = 10
@@ -173,3 +173,45 @@ def run_reports(gold) -> dict[str, DataFrame]:
         "revenue_by_state": revenue_by_state(gold.fact_sales, gold.dim_customer),
         "weekend_premium": weekend_premium(gold.fact_sales, gold.dim_date, gold.dim_customer, gold.orders),
     }
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+MONTHLY_REVENUE_SQL = f"""WITH {GOLD_CTES}
+SELECT d.year, d.month, d.quarter, format('{{:,.2f}}', sum(f.total_amount)) AS total_revenue_brl,
+  count(DISTINCT f.order_id) AS total_orders
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY 1, 2, 3 ORDER BY 1 DESC, 2 DESC"""
+
+DELIVERY_SLA_SQL = f"""WITH {GOLD_CTES}
+SELECT delivery_status_detail, speed_class, count(*) AS order_count,
+  CASE WHEN count(CASE WHEN delay_days > 0 THEN 1 END) > 0 THEN
+    floor((20 * sum(CASE WHEN delay_days > 0 THEN delay_days END) + count(CASE WHEN delay_days > 0 THEN 1 END))
+          / (2 * count(CASE WHEN delay_days > 0 THEN 1 END))) / 10.0 END AS avg_delay_days
+FROM fact_logistics WHERE date_key >= DATE '2017-01-01'
+GROUP BY 1, 2 ORDER BY 3 DESC"""
+
+TOP_CATEGORIES_SQL = f"""WITH {GOLD_CTES}
+SELECT p.category, sum(f.sales_amount) AS gmv, round(avg(f.sales_amount), 2) AS avg_ticket
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS LAST LIMIT 10"""
+
+TOP_CATEGORIES_ENGLISH_SQL = f"""WITH {GOLD_CTES}
+SELECT CASE WHEN n.product_category_name IS NOT NULL THEN n.product_category_name_english ELSE p.category END
+    AS category,
+  sum(f.sales_amount) AS gmv, round(avg(f.sales_amount), 2) AS avg_ticket
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+LEFT JOIN silver_category_names n ON p.category = n.product_category_name
+GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS LAST LIMIT 10"""
+
+REVENUE_BY_STATE_SQL = f"""WITH {GOLD_CTES}
+SELECT customer_state, num_orders, format('{{:,.2f}}', revenue) AS total_revenue FROM (
+  SELECT c.customer_state, count(DISTINCT f.order_id) AS num_orders, sum(f.total_amount) AS revenue
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY 1)
+ORDER BY revenue DESC NULLS LAST, customer_state"""
+
+WEEKEND_PREMIUM_SQL = f"""WITH {GOLD_CTES}
+SELECT f.order_id, c.customer_city, f.total_amount, d.day_name
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+JOIN dim_customer c ON f.customer_key = c.customer_key
+WHERE f.is_high_ticket AND d.is_weekend AND f.order_id IN (SELECT order_id FROM silver_orders)
+ORDER BY f.total_amount DESC NULLS LAST, f.order_id, f.order_item_id LIMIT 20"""
