@@ -60,11 +60,13 @@ def plan_ingest(
     run_dates: Sequence[str] | None = None,
     source_root: str | None = None,
     entities: Sequence[str] = tuple(ENTITIES),
+    required: Sequence[str] = (),
 ) -> IngestPlan:
-    """List the runs, check that every entity has a file, and split the
-    unrecorded file versions into those to load and those only to record."""
+    """List the runs, check the files (every ``required`` entity present,
+    no unknown entity) and split the unrecorded file versions into those to
+    load and those only to record."""
     inventory = landing_inventory(spark, landing_root, run_dates, source_root)
-    check_complete(inventory, entities)
+    check_complete(inventory, required, entities)
     todo = unrecorded(inventory.where(F.col("entity").isin(list(entities))), read_manifest(spark, lake)).collect()
     plan = IngestPlan(ingested_at=_now())
     by_entity: dict[str, list[Row]] = {}
@@ -128,9 +130,10 @@ def ingest(
     run_dates: Sequence[str] | None = None,
     source_root: str | None = None,
     line_sep: str | None = None,
+    required: Sequence[str] = (),
 ) -> IngestPlan:
     """Load the unseen files of the given runs (all runs when None)."""
-    plan = plan_ingest(spark, landing_root, lake, run_dates, source_root)
+    plan = plan_ingest(spark, landing_root, lake, run_dates, source_root, required=required)
     if plan.to_load:
         load_files(spark, lake, plan, line_sep)
     record_files(spark, lake, plan)

@@ -68,9 +68,17 @@ def landing_inventory(
     )
 
 
-def check_complete(inventory: DataFrame, entities: Sequence[str] = tuple(ENTITIES)) -> None:
-    """Raise :class:`LandingError` when a run folder lacks a file of some entity.
-
+def check_complete(
+    inventory: DataFrame,
+    required: Sequence[str] = (),
+    known: Sequence[str] = tuple(ENTITIES),
+) -> None:
+    """Raise :class:`LandingError` before anything is written when a run
+    folder lacks a file of a ``required`` entity, or holds a CSV file that
+    names no known entity.
+
+    Drops usually carry only the entities that changed, so nothing is
+    required by default; pass every entity to insist on complete drops.
     Collects one row per (run_date, entity) present: a handful per run.
     """
     present = inventory.select("run_date", "entity").distinct().collect()
@@ -78,7 +86,10 @@ def check_complete(inventory: DataFrame, entities: Sequence[str] = tuple(ENTITIE
     for r in present:
         by_run.setdefault(r["run_date"], set()).add(r["entity"])
     for run, found in sorted(by_run.items()):
-        missing = sorted(set(entities) - found)
+        unknown = sorted(found - set(known))
+        if unknown:
+            raise LandingError(f"run {run}: files of unknown entities {unknown}")
+        missing = sorted(set(required) - found)
         if missing:
             raise LandingError(f"run {run}: no file (or an empty file) for {', '.join(missing)}")
 
