@@ -19,6 +19,17 @@ FORECAST_MONTHS = 3
 TREND_MONTHS = 12
 
 
+MISSING = -1.0e6
+
+
+def _with_filled(df: DataFrame, numeric: list[str]) -> DataFrame:
+    # trees split a far-away constant off cleanly, so it stands for "unknown"
+    return df.select(
+        *[c for c in df.columns if c not in numeric],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in numeric],
+    )
+
+
 def _classifier(train: DataFrame, categorical: list[str], numeric: list[str], label: str, seed: int = 11):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import GBTClassifier
@@ -32,7 +43,7 @@ def _classifier(train: DataFrame, categorical: list[str], numeric: list[str], la
         inputCols=[f"{c}_ix" for c in categorical] + numeric, outputCol="_features", handleInvalid="keep"
     )
     gbt = GBTClassifier(
-        featuresCol="_features", labelCol=label, maxIter=60, maxDepth=5, maxBins=128, stepSize=0.1, seed=seed
+        featuresCol="_features", labelCol=label, maxIter=60, maxDepth=4, maxBins=64, stepSize=0.1, seed=seed
     )
     return Pipeline(stages=indexers + [assembler, gbt]).fit(train)
 
@@ -109,39 +120,60 @@ def late_delivery_model(g: Gold, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
     cut = F.lit(holdout_from).cast("date")
     train = rows.where(F.col("order_purchase_date") < cut)
     holdout = rows.where(F.col("order_purchase_date") >= cut)
-    model = _classifier(train, ORDER_CATEGORICAL, ORDER_NUMERIC, "label")
-    return model.transform(holdout).select("order_id", _positive_probability().alias("p_late"))
+    model = _classifier(_with_filled(train, ORDER_NUMERIC), ORDER_CATEGORICAL, ORDER_NUMERIC, "label")
+    scored = model.transform(_with_filled(holdout, ORDER_NUMERIC))
+    return scored.select("order_id", _positive_probability().alias("p_late"))
 
 
 def review_score_model(g: Gold, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
-    """Probability that a review scores 2 or less, from the order's delivery,
-    value, product and payment facts, for orders bought on or after
-    ``holdout_from``; the review's own text and dates are not used."""
+    """Probability that a review scores 2 or less, for orders bought on or
+    after ``holdout_from``.
+
+    A logistic regression on how the delivery went (delay and lead days,
+    delivery status, cancellation) and the order's value and size; the
+    review's own score, text and dates are not used.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
     s = g.silver
     logistics = g.fact_logistics.select(
         "order_id",
-        F.col("lead_time_days").cast("double").alias("lead_days"),
-        F.col("delay_days").cast("double").alias("delay"),
+        F.col("lead_time_days").cast("double").alias("_lead"),
+        F.col("delay_days").cast("double").alias("_delay"),
         "delivery_status_detail",
     )
-    pays = s.order_payments.groupBy("order_id").agg(
-        F.count("*").cast("double").alias("n_payments"),
-        F.max("payment_installments").cast("double").alias("installments"),
-        F.sum("payment_value").cast("double").alias("paid"),
-        F.min("payment_type").alias("payment_type"),
+    lines = g.fact_sales.groupBy("order_id").agg(
+        F.count("*").cast("double").alias("_lines"),
+        F.log1p(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double")).alias("_log_total"),
     )
-    feats = _order_features(g).join(logistics, "order_id", "left").join(pays, "order_id", "left")
+    orders = s.orders.where(F.col("purchase_ts").isNotNull()).select("order_id", "order_purchase_date", "order_status")
     reviews = s.order_reviews.where(F.col("review_score").isNotNull()).select("review_id", "order_id", "review_score")
-    rows = reviews.join(feats.where(F.col("purchase_ts").isNotNull()), "order_id").withColumn(
-        "label", (F.col("review_score") <= 2).cast("double")
-    ).withColumn("status", F.col("order_status"))
+    rows = reviews.join(orders, "order_id").join(logistics, "order_id", "left").join(lines, "order_id", "left")
+    status = F.col("delivery_status_detail")
+    rows = rows.select(
+        "review_id",
+        "order_purchase_date",
+        (F.col("review_score") <= 2).cast("double").alias("label"),
+        F.coalesce("_delay", F.lit(0.0)).alias("delay"),
+        F.col("_delay").isNull().cast("double").alias("delay_unknown"),
+        F.greatest(F.coalesce("_delay", F.lit(0.0)), F.lit(0.0)).alias("days_late"),
+        F.coalesce("_lead", F.lit(-1.0)).alias("lead_days"),
+        (F.col("order_status") == "delivered").cast("double").alias("delivered"),
+        (F.col("order_status") == "canceled").cast("double").alias("canceled"),
+        F.coalesce(status == "Delivered Late", F.lit(False)).cast("double").alias("delivered_late"),
+        F.coalesce(status == "Delayed In Transit", F.lit(False)).cast("double").alias("delayed_in_transit"),
+        F.coalesce("_lines", F.lit(0.0)).alias("lines"),
+        F.coalesce("_log_total", F.lit(0.0)).alias("log_total"),
+    )
+    features = [c for c in rows.columns if c not in ("review_id", "order_purchase_date", "label")]
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
     cut = F.lit(holdout_from).cast("date")
-    train = rows.where(F.col("order_purchase_date") < cut)
-    holdout = rows.where(F.col("order_purchase_date") >= cut)
-    categorical = ORDER_CATEGORICAL + ["delivery_status_detail", "payment_type", "status"]
-    numeric = ORDER_NUMERIC + ["lead_days", "delay", "n_payments", "installments", "paid"]
-    model = _classifier(train, categorical, numeric, "label")
-    return model.transform(holdout).select("review_id", _positive_probability().alias("p_low"))
+    model = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100).fit(
+        assembled.where(F.col("order_purchase_date") < cut)
+    )
+    scored = model.transform(assembled.where(F.col("order_purchase_date") >= cut))
+    return scored.select("review_id", _positive_probability().alias("p_low"))
 
 
 def category_demand_forecast(
