@@ -50,14 +50,15 @@ def _bucket_expr(value: Column, bounds: list[float]) -> Column:
     return expr
 
 
-def with_smaller_count(
+def smaller_counts(
     df: DataFrame,
     value_col: str,
     out_col: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Add, for each row, how many rows of ``df`` have a strictly smaller
-    ``value_col`` (non-NULL numeric), and the total row count as ``_rows``.
+    """One row per distinct ``value_col`` (non-NULL numeric): how many rows
+    of ``df`` have a strictly smaller value (``out_col``), and the total row
+    count (``_rows``).
 
     Equal values are first collapsed with a map-side combined count, so a
     value shared by many rows costs one row.  The distinct values are split
@@ -81,10 +82,20 @@ def with_smaller_count(
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
         F.sum("_bucket_rows").over(everything).alias("_rows"),
     )
-    ranked = hist.join(F.broadcast(offsets), "_bucket").select(
+    return hist.join(F.broadcast(offsets), "_bucket").select(
         value_col, (F.col("_inside") + F.col("_offset")).alias(out_col), "_rows"
     )
-    return df.join(ranked, value_col)
+
+
+def with_smaller_count(
+    df: DataFrame,
+    value_col: str,
+    out_col: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add to each row of ``df`` the count of rows with a strictly smaller
+    ``value_col``, and the total row count as ``_rows``."""
+    return df.join(smaller_counts(df, value_col, out_col, buckets), value_col)
 
 
 def quantile_score(smaller: Column, rows: Column, parts: int = 5) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators.ranking import quantile_score, with_smaller_count
+from emporium.operators.ranking import quantile_score, smaller_counts
 from emporium.plans.gold import Gold
 
 RFM_AS_OF = "2019-01-01"
@@ -80,9 +80,14 @@ def rfm_segments(
         F.col("orders").alias("frequency"),
         F.coalesce("total_spent", F.lit(0)).cast("decimal(29,2)").alias("monetary"),
     )
-    scored = with_smaller_count(base, "recency_days", "_r_smaller").withColumnRenamed("_rows", "_n")
-    scored = with_smaller_count(scored, "frequency", "_f_smaller").drop("_rows")
-    scored = with_smaller_count(scored, "monetary", "_m_smaller").drop("_rows")
+    # written once to the shared checkpoint folder: the three rank counts
+    # below read it instead of recomputing the person summary
+    base = base.checkpoint()
+    scored = (
+        base.join(smaller_counts(base, "recency_days", "_r_smaller").withColumnRenamed("_rows", "_n"), "recency_days")
+        .join(smaller_counts(base, "frequency", "_f_smaller").drop("_rows"), "frequency")
+        .join(smaller_counts(base, "monetary", "_m_smaller").drop("_rows"), "monetary")
+    )
     r = (F.lit(6) - quantile_score(F.col("_r_smaller"), F.col("_n"))).cast("int")
     f = quantile_score(F.col("_f_smaller"), F.col("_n"))
     m = quantile_score(F.col("_m_smaller"), F.col("_n"))

@@ -1,0 +1,62 @@
+"""Keyed upsert scenarios on disk."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from emporium.operators.upsert import read_table, upsert
+from emporium.operators.versions import newest_version
+
+
+def _kv(spark, rows):
+    return spark.createDataFrame(rows, "k string, v string")
+
+
+def test_replace_insert_keep(spark, scratch):
+    path = f"{scratch}/t"
+    assert upsert(spark, _kv(spark, [("1", "a"), ("2", "b")]), path, ["k"], f"{scratch}/s1")
+    assert upsert(spark, _kv(spark, [("2", None), ("3", "c")]), path, ["k"], f"{scratch}/s2")
+    got = sorted(tuple(r) for r in read_table(spark, path, _kv(spark, []).schema).collect())
+    assert got == [("1", "a"), ("2", None), ("3", "c")]
+    assert not os.path.exists(f"{scratch}/s2")
+
+
+def test_empty_source_and_rerun_write_nothing(spark, scratch):
+    path = f"{scratch}/t"
+    src = _kv(spark, [("1", "a")])
+    upsert(spark, src, path, ["k"], f"{scratch}/s1")
+    before = sorted(os.listdir(path))
+    assert not upsert(spark, _kv(spark, []), path, ["k"], f"{scratch}/s2")
+    assert not upsert(spark, src, path, ["k"], f"{scratch}/s3")
+    assert sorted(os.listdir(path)) == before
+
+
+def test_null_key_matches_null_key(spark, scratch):
+    path = f"{scratch}/t"
+    upsert(spark, _kv(spark, [(None, "a")]), path, ["k"], f"{scratch}/s1")
+    upsert(spark, _kv(spark, [(None, "b")]), path, ["k"], f"{scratch}/s2")
+    got = [tuple(r) for r in read_table(spark, path, _kv(spark, []).schema).collect()]
+    assert got == [(None, "b")]
+
+
+def test_key_moving_partition_leaves_no_copy(spark, scratch):
+    path = f"{scratch}/t"
+    schema = "k string, d string"
+    upsert(spark, spark.createDataFrame([("1", "2018-01"), ("2", "2018-01")], schema), path, ["k"], f"{scratch}/s1", "d")
+    upsert(spark, spark.createDataFrame([("1", "2018-02"), ("2", "2018-02")], schema), path, ["k"], f"{scratch}/s2", "d")
+    got = sorted(tuple(r) for r in read_table(spark, path, spark.createDataFrame([], schema).schema).collect())
+    assert got == [("1", "2018-02"), ("2", "2018-02")]
+
+
+def test_newest_version_rule(spark):
+    df = spark.createDataFrame(
+        [
+            ("k1", "old", "2018-01-01", 1), ("k1", "new", "2018-01-08", 1),
+            ("k2", "b", "2018-01-01", 2), ("k2", "a", "2018-01-01", 2), ("k2", None, "2018-01-01", 1),
+            ("k3", None, "2018-01-01", 5), ("k3", "z", "2018-01-01", 5),
+            (None, "n1", "2018-01-01", 1), (None, "n2", "2018-01-02", 1),
+        ],
+        "k string, v string, run_date string, t int",
+    ).withColumn("ingested_at", F.timestamp_seconds("t")).drop("t")
+    got = {r["k"]: r["v"] for r in newest_version(df, ["k"]).collect()}
+    assert got == {"k1": "new", "k2": "a", "k3": None, None: "n2"}
