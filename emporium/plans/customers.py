@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.ranking import quantile_score, smaller_counts
-from emporium.plans.gold import Gold
+from emporium.plans.gold import GOLD_CTES, Gold
 
 RFM_AS_OF = "2019-01-01"
 
@@ -131,3 +131,40 @@ def approx_distinct_customers_monthly_job(spark: SparkSession, root: str) -> Dat
     """Approximate distinct buyers and orders per month, from raw tables."""
     g = Gold.from_raw(spark, root)
     return approx_distinct_customers_monthly(g.silver.orders, g.silver.customers)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+REPEAT_CUSTOMERS_SQL = f"""WITH {GOLD_CTES},
+t AS (SELECT order_id, sum(total_amount) AS tot FROM fact_sales GROUP BY 1),
+po AS (SELECT c.customer_unique_id, o.order_id, o.purchase_ts, t.tot
+       FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id LEFT JOIN t ON o.order_id = t.order_id)
+SELECT customer_unique_id, count(DISTINCT order_id) AS orders, min(purchase_ts) AS first_purchase,
+  max(purchase_ts) AS last_purchase, sum(tot) AS total_spent
+FROM po GROUP BY 1 HAVING count(DISTINCT order_id) >= 2"""
+
+COHORT_RETENTION_SQL = f"""WITH {GOLD_CTES},
+a AS (SELECT DISTINCT c.customer_unique_id AS p, date_trunc('month', o.order_purchase_date) AS m
+      FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id WHERE o.purchase_ts IS NOT NULL),
+f AS (SELECT p, min(m) AS cohort_month FROM a GROUP BY 1),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT CAST(f.cohort_month AS DATE) AS cohort_month,
+  CAST((year(a.m) - year(f.cohort_month)) * 12 + month(a.m) - month(f.cohort_month) AS INTEGER) AS months_since,
+  count(*) AS customers, any_value(z.cohort_size) AS cohort_size
+FROM a JOIN f USING (p) JOIN z USING (cohort_month) GROUP BY 1, 2"""
+
+RFM_SEGMENTS_SQL = f"""WITH {GOLD_CTES},
+t AS (SELECT order_id, sum(total_amount) AS tot FROM fact_sales GROUP BY 1),
+po AS (SELECT c.customer_unique_id AS p, o.order_id, o.purchase_ts, o.order_purchase_date, t.tot
+       FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id LEFT JOIN t ON o.order_id = t.order_id),
+b AS (SELECT p, CAST(date_diff('day', max(order_purchase_date), DATE '2019-01-01') AS INTEGER) AS recency_days,
+        count(DISTINCT order_id) AS frequency, CAST(coalesce(sum(tot), 0) AS DECIMAL(29,2)) AS monetary
+      FROM po GROUP BY 1 HAVING count(purchase_ts) > 0),
+s AS (SELECT *, count(*) OVER () AS n,
+        rank() OVER (ORDER BY recency_days) - 1 AS rs, rank() OVER (ORDER BY frequency) - 1 AS fs,
+        rank() OVER (ORDER BY monetary) - 1 AS ms FROM b)
+SELECT p AS customer_unique_id, recency_days, frequency, monetary,
+  CAST(6 - (1 + floor(5 * rs / n)) AS INTEGER) AS r_score, CAST(1 + floor(5 * fs / n) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * ms / n) AS INTEGER) AS m_score,
+  CAST(6 - (1 + floor(5 * rs / n)) AS INTEGER) || CAST(1 + floor(5 * fs / n) AS INTEGER)
+    || CAST(1 + floor(5 * ms / n) AS INTEGER) AS segment
+FROM s"""

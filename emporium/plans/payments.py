@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.plans.silver import Silver
+from emporium.plans.silver import SILVER_CTES, Silver
 
 
 def payment_mix_monthly(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def installment_profile(order_payments: DataFrame, payment_type: str = "credit_c
     card = order_payments.where(F.col("payment_type") == payment_type)
     agg = card.groupBy("payment_installments").agg(
         F.count("*").alias("payments"),
-        F.avg("payment_value").cast("double").alias("avg_value"),
+        F.avg(F.col("payment_value").cast("double")).alias("avg_value"),
         F.sum("payment_value").alias("_value"),
     )
     # one row per instalment count: the window spans a handful of rows
@@ -67,3 +67,23 @@ def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose payments do not add up, from raw tables."""
     s = Silver.from_raw(spark, root)
     return payment_reconciliation(s.orders, s.order_items, s.order_payments)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+PAYMENT_MIX_MONTHLY_SQL = f"""WITH {SILVER_CTES}
+SELECT year(o.order_purchase_date) AS year, month(o.order_purchase_date) AS month, p.payment_type,
+  count(*) AS payments, count(DISTINCT p.order_id) AS orders, sum(p.payment_value) AS value
+FROM silver_order_payments p JOIN silver_orders o ON p.order_id = o.order_id
+WHERE o.order_purchase_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+INSTALLMENT_PROFILE_SQL = f"""WITH {SILVER_CTES},
+g AS (SELECT payment_installments, count(*) AS payments, avg(payment_value) AS avg_value, sum(payment_value) AS v
+      FROM silver_order_payments WHERE payment_type = 'credit_card' GROUP BY 1)
+SELECT payment_installments, payments, avg_value, CAST(v AS DOUBLE) / nullif(sum(v) OVER (), 0) AS value_share FROM g"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH {SILVER_CTES},
+i AS (SELECT order_id, sum(price + freight_value) AS items_total FROM silver_order_items GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS paid_total FROM silver_order_payments GROUP BY 1)
+SELECT o.order_id, i.items_total, p.paid_total, p.paid_total - i.items_total AS difference
+FROM silver_orders o LEFT JOIN i ON o.order_id = i.order_id LEFT JOIN p ON o.order_id = p.order_id
+WHERE i.items_total IS DISTINCT FROM p.paid_total"""

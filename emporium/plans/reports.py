@@ -60,7 +60,7 @@ def delivery_sla(fact_logistics: DataFrame, since: str = DELIVERY_SLA_SINCE) ->
 def _category_ranking(lines: DataFrame, k: int) -> DataFrame:
     agg = lines.groupBy("category").agg(
         F.sum("sales_amount").alias("gmv"),
-        F.round(F.avg("sales_amount"), 2).cast("double").alias("avg_ticket"),
+        F.round(F.sum("sales_amount") / F.count("sales_amount"), 2).cast("double").alias("avg_ticket"),
     )
     return agg.orderBy(F.col("gmv").desc_nulls_last(), F.col("category").asc_nulls_last()).limit(k)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.calendar import months_between_rows
 from emporium.operators.ranking import running_total
-from emporium.plans.gold import Gold
+from emporium.plans.gold import GOLD_CTES, Gold
 
 PAIR_MIN_ORDERS = 2
 TOP_SELLERS_PER_CATEGORY = 3
@@ -81,7 +81,7 @@ def weekend_vs_weekday_sales(fact_sales: DataFrame, dim_date: DataFrame) -> Data
         F.count("*").alias("items"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_amount").alias("revenue"),
-        F.avg("sales_amount").cast("double").alias("avg_item_price"),
+        F.avg(F.col("sales_amount").cast("double")).alias("avg_item_price"),
     )
 
 
@@ -159,8 +159,8 @@ def freight_by_weight_class(fact_sales: DataFrame, dim_product: DataFrame) -> Da
     both = F.col("sales_amount").isNotNull() & F.col("freight_amount").isNotNull()
     agg = lines.groupBy("weight_class").agg(
         F.count("*").alias("items"),
-        F.avg("sales_amount").cast("double").alias("avg_price"),
-        F.avg("freight_amount").cast("double").alias("avg_freight"),
+        F.avg(F.col("sales_amount").cast("double")).alias("avg_price"),
+        F.avg(F.col("freight_amount").cast("double")).alias("avg_freight"),
         F.sum(F.when(both, F.col("freight_amount"))).alias("_f"),
         F.sum(F.when(both, F.col("sales_amount"))).alias("_s"),
     )
@@ -292,3 +292,56 @@ def category_copurchase_pagerank_job(spark: SparkSession, root: str) -> DataFram
     """Category centrality in the co-purchase graph, from raw tables."""
     g = Gold.from_raw(spark, root)
     return category_copurchase_pagerank(g.fact_sales, g.dim_product)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+DAILY_REVENUE_RUNNING_TOTAL_SQL = f"""WITH {GOLD_CTES},
+daily AS (SELECT date_key, sum(total_amount) AS revenue FROM fact_sales WHERE date_key IS NOT NULL GROUP BY 1)
+SELECT date_key, revenue, sum(coalesce(revenue, 0)) OVER (ORDER BY date_key) AS running_total FROM daily"""
+
+HOLIDAY_SEASON_UPLIFT_SQL = f"""WITH {GOLD_CTES},
+days AS (SELECT f.date_key, d.year, d.is_holiday_season AS s, sum(f.total_amount) AS rev
+         FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3),
+y AS (SELECT year, count(CASE WHEN s THEN 1 END) AS season_days, count(CASE WHEN NOT s THEN 1 END) AS other_days,
+        CAST(sum(CASE WHEN s THEN rev END) AS DOUBLE) / nullif(count(CASE WHEN s THEN 1 END), 0) AS season_daily_revenue,
+        CAST(sum(CASE WHEN NOT s THEN rev END) AS DOUBLE) / nullif(count(CASE WHEN NOT s THEN 1 END), 0)
+          AS other_daily_revenue
+      FROM days GROUP BY 1)
+SELECT *, season_daily_revenue / nullif(other_daily_revenue, 0) - 1 AS uplift FROM y"""
+
+WEEKEND_VS_WEEKDAY_SALES_SQL = f"""WITH {GOLD_CTES}
+SELECT d.year, d.is_weekend, count(*) AS items, count(DISTINCT f.order_id) AS orders, sum(f.total_amount) AS revenue,
+  avg(f.sales_amount) AS avg_item_price
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2"""
+
+CATEGORY_MONTHLY_SALES_SQL = f"""WITH {GOLD_CTES}
+SELECT p.category, d.year, d.month, count(*) AS items, count(DISTINCT f.order_id) AS orders, sum(f.sales_amount) AS gmv
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY 1, 2, 3"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {GOLD_CTES},
+o AS (SELECT order_id, count(*) AS lines, count(DISTINCT product_key) AS p FROM fact_sales GROUP BY 1)
+SELECT lines, count(*) AS orders, avg(p) AS avg_distinct_products FROM o GROUP BY 1"""
+
+PRODUCT_PAIR_AFFINITY_SQL = f"""WITH {GOLD_CTES},
+b AS (SELECT DISTINCT order_id, product_key FROM fact_sales WHERE product_key IS NOT NULL)
+SELECT x.product_key AS product_a, y.product_key AS product_b, count(*) AS orders_together
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_key < y.product_key
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+TOP_SELLERS_BY_CATEGORY_SQL = f"""WITH {GOLD_CTES},
+g AS (SELECT p.category, f.seller_key, sum(f.sales_amount) AS gmv
+      FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY gmv DESC NULLS LAST, seller_key ASC NULLS LAST) AS rank
+      FROM g)
+SELECT category, CAST(rank AS INTEGER) AS rank, seller_key, gmv FROM r WHERE rank <= 3"""
+
+SELLER_STATE_REVENUE_SQL = f"""WITH {GOLD_CTES}
+SELECT s.seller_state, count(DISTINCT f.seller_key) AS sellers, count(DISTINCT f.order_id) AS orders,
+  sum(f.sales_amount) AS gmv, sum(f.freight_amount) AS freight
+FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_key GROUP BY 1"""
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""WITH {GOLD_CTES}
+SELECT customer_state, items, freight, total, CAST(freight AS DOUBLE) / nullif(CAST(total AS DOUBLE), 0) AS freight_share
+FROM (SELECT c.customer_state, count(*) AS items, sum(f.freight_amount) AS freight, sum(f.total_amount) AS total
+      FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY 1)"""
