@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.rules import DELIVERED_LATE
-from emporium.plans.gold import DEFAULT_AS_OF, Gold
+from emporium.plans.gold import DEFAULT_AS_OF, GOLD_CTES, Gold
 
 EARTH_RADIUS_KM = 6371.0
 PERCENTILE_ACCURACY = 10000
@@ -173,3 +173,38 @@ def seller_scorecard_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     """Scorecard of every seller, from raw tables."""
     g = Gold.from_raw(spark, root, as_of=as_of)
     return seller_scorecard(g.fact_sales, g.fact_logistics, g.silver.order_reviews)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+ORDER_FUNNEL_TIMINGS_SQL = f"""WITH {GOLD_CTES}
+SELECT year(order_purchase_date) AS year, month(order_purchase_date) AS month, count(*) AS orders,
+  avg(epoch(approved_ts - purchase_ts) / 3600.0) AS avg_approve_hours,
+  avg(epoch(shipped_ts - approved_ts) / 3600.0) AS avg_handover_hours,
+  avg(epoch(delivered_ts - shipped_ts) / 3600.0) AS avg_transit_hours
+FROM silver_orders WHERE order_purchase_date IS NOT NULL GROUP BY 1, 2"""
+
+SHIPPING_LIMIT_BREACHES_SQL = f"""WITH {GOLD_CTES}
+SELECT i.seller_id, count(*) AS items, count(CASE WHEN o.shipped_ts > i.shipping_limit_ts THEN 1 END) AS breaches,
+  CAST(count(CASE WHEN o.shipped_ts > i.shipping_limit_ts THEN 1 END) AS DOUBLE) / count(*) AS breach_share
+FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
+WHERE o.shipped_ts IS NOT NULL GROUP BY 1"""
+
+DELIVERY_LANE_PERFORMANCE_SQL = f"""WITH {GOLD_CTES},
+l AS (SELECT DISTINCT s.seller_state, c.customer_state, f.order_id FROM fact_sales f
+      JOIN dim_seller s ON f.seller_key = s.seller_key JOIN dim_customer c ON f.customer_key = c.customer_key)
+SELECT l.seller_state, l.customer_state, count(*) AS orders, count(g.lead_time_days) AS delivered,
+  avg(g.lead_time_days) AS avg_lead_days,
+  avg(CASE WHEN g.delivery_status_detail = 'Delivered Late' THEN 1.0 ELSE 0.0 END) AS late_share
+FROM l JOIN fact_logistics g ON l.order_id = g.order_id GROUP BY 1, 2"""
+
+SELLER_SCORECARD_SQL = f"""WITH {GOLD_CTES},
+so AS (SELECT DISTINCT seller_key, order_id FROM fact_sales),
+late AS (SELECT so.seller_key, count(*) AS late_orders FROM so JOIN fact_logistics g ON so.order_id = g.order_id
+         WHERE g.delivery_status_detail = 'Delivered Late' GROUP BY 1),
+rv AS (SELECT seller_key, avg(review_score) AS avg_review_score FROM
+         (SELECT DISTINCT so.seller_key, r.review_id, r.review_score FROM so JOIN silver_order_reviews r ON so.order_id = r.order_id)
+       GROUP BY 1)
+SELECT f.seller_key, count(*) AS items, count(DISTINCT f.order_id) AS orders, sum(f.sales_amount) AS gmv,
+  coalesce(any_value(late.late_orders), 0) AS late_orders, any_value(rv.avg_review_score) AS avg_review_score
+FROM fact_sales f LEFT JOIN late ON f.seller_key = late.seller_key LEFT JOIN rv ON f.seller_key = rv.seller_key
+GROUP BY 1"""

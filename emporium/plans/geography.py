@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.parsing import is_unparsable, parse_coordinate
 from emporium.operators.kmeans import kmeans_fixed_point
-from emporium.plans.silver import Silver
+from emporium.plans.silver import SILVER_CTES, Silver, _coord_sql
 from emporium.sources.raw import RawTables
 
 # The map box of valid points, in degrees.
@@ -115,3 +115,35 @@ def geo_unmatched_zips_job(spark: SparkSession, root: str) -> DataFrame:
 def geo_region_kmeans_job(spark: SparkSession, root: str) -> DataFrame:
     """Twenty k-means regions of zip prefixes, from raw tables."""
     return geo_region_kmeans(Silver.from_raw(spark, root).geolocation)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+GEO_CENTROID_SQL = f"""
+SELECT geolocation_zip_code_prefix, count(CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN 1 END) AS points,
+  avg(CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN lat END) AS lat,
+  avg(CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN lng END) AS lng
+FROM (SELECT geolocation_zip_code_prefix, {_coord_sql('geolocation_lat')} AS lat, {_coord_sql('geolocation_lng')} AS lng
+      FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city,
+              geolocation_state, run_date, source_file FROM geolocation))
+GROUP BY 1"""
+
+GEOLOCATION_INVALID_COORDINATES_SQL = f"""
+SELECT geolocation_zip_code_prefix, count(*) AS rows, count(CASE WHEN bad THEN 1 END) AS invalid_rows,
+  count(CASE WHEN unparsable THEN 1 END) AS unparsable_rows
+FROM (SELECT geolocation_zip_code_prefix,
+        coalesce(lat IS NULL OR lng IS NULL OR lat NOT BETWEEN -35 AND 6 OR lng NOT BETWEEN -75 AND -33
+                 OR (lat = 0 AND lng = 0), true) AS bad,
+        (geolocation_lat IS NOT NULL AND lat IS NULL) OR (geolocation_lng IS NOT NULL AND lng IS NULL) AS unparsable
+      FROM (SELECT *, {_coord_sql('geolocation_lat')} AS lat, {_coord_sql('geolocation_lng')} AS lng FROM geolocation))
+GROUP BY 1 HAVING count(CASE WHEN bad THEN 1 END) > 0"""
+
+GEO_UNMATCHED_ZIPS_SQL = f"""WITH {SILVER_CTES},
+p AS (SELECT DISTINCT geolocation_zip_code_prefix AS z FROM silver_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL),
+c AS (SELECT customer_state, customer_zip_code_prefix AS z,
+        customer_zip_code_prefix IN (SELECT z FROM p) AS hit,
+        lpad(customer_zip_code_prefix, 5, '0') IN (SELECT z FROM p) AS padded_hit
+      FROM silver_customers)
+SELECT customer_state, count(*) AS customers, count(CASE WHEN NOT coalesce(hit, false) THEN 1 END) AS unmatched,
+  count(CASE WHEN NOT coalesce(hit, false) AND length(z) < 5 THEN 1 END) AS short_unmatched,
+  count(CASE WHEN NOT coalesce(hit, false) AND length(z) < 5 AND padded_hit THEN 1 END) AS short_fixable
+FROM c GROUP BY 1"""

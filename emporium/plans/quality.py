@@ -13,7 +13,7 @@ from emporium.entities import BY_RAW_TABLE, ENTITIES, LINEAGE_COLUMNS
 from emporium.functions.parsing import PARSERS, is_unparsable, parse_time_date
 from emporium.operators.upsert import upsert
 from emporium.operators.versions import oldest_version
-from emporium.plans.silver import Silver
+from emporium.plans.silver import SILVER_CTES, Silver, _coord_sql, _int_sql, _money_sql, _ts_sql
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
 
@@ -306,3 +306,89 @@ def ingest_work_list_job(spark: SparkSession, root: str) -> DataFrame:
     """Landed file versions not yet in the manifest."""
     r = RawTables(spark, root)
     return ingest_work_list(r.table("landing_files"), r.table("bronze_manifest"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; see plans.silver.
+def _key_list(table: str) -> str:
+    return ", ".join(BY_RAW_TABLE[table].keys)
+
+
+def _content_cols(table: str) -> str:
+    return ", ".join(BY_RAW_TABLE[table].columns)
+
+
+BRONZE_DUPLICATE_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {_content_cols(t)}, run_date, source_file FROM {t})) AS distinct_content,
+  (SELECT count(*) FROM (SELECT DISTINCT {_key_list(t)} FROM {t})) AS distinct_keys"""
+    for t in RAW_TABLES
+)
+
+KEY_VERSION_CONFLICTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS keys, count(CASE WHEN v >= 2 THEN 1 END) AS multi_version_keys,
+  count(CASE WHEN nv >= 2 THEN 1 END) AS same_drop_conflicts
+FROM (SELECT {_key_list(t)}, count(DISTINCT c) AS v,
+        count(DISTINCT CASE WHEN run_date = newest THEN c END) AS nv
+      FROM (SELECT {_key_list(t)}, run_date, max(run_date) OVER (PARTITION BY {_key_list(t)}) AS newest,
+              to_json(struct_pack({_content_cols(t)})) AS c FROM {t})
+      GROUP BY {_key_list(t)})"""
+    for t in RAW_TABLES
+)
+
+_SQL_CHECK = {"time": _ts_sql, "integer": _int_sql, "money": _money_sql, "coordinate": _coord_sql}
+
+RAW_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count,
+  count(CASE WHEN {c} IS NULL THEN 1 END) AS null_count,
+  count(CASE WHEN {c} IS NOT NULL AND {_SQL_CHECK[k](c)} IS NULL THEN 1 END) AS bad_count FROM {t}"""
+    for t, cols in CHECKED_COLUMNS.items()
+    for c, k in cols
+)
+
+QUARANTINE_BAD_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, {BY_RAW_TABLE[t].columns[0]} AS key_value,
+  {c} AS raw_value, run_date, source_file FROM {t} WHERE {c} IS NOT NULL AND {_SQL_CHECK[k](c)} IS NULL"""
+    for t, cols in CHECKED_COLUMNS.items()
+    for c, k in cols
+)
+
+REFERENTIAL_INTEGRITY_SQL = f"""WITH {SILVER_CTES}
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS relation, count(*) AS child_rows,
+  count(CASE WHEN x.{ref} IS NULL OR x.{ref} NOT IN (SELECT {key} FROM silver_{parent} WHERE {key} IS NOT NULL)
+        THEN 1 END) AS orphan_rows
+FROM silver_{child} x"""
+    for name, child, ref, parent, key in RELATIONS
+)
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+SELECT run_date, count(*) AS first_seen, count(CASE WHEN lag > 30 THEN 1 END) AS late,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT run_date, date_diff('day', CAST({_ts_sql('order_purchase_timestamp')} AS DATE), CAST(run_date AS DATE)) AS lag
+      FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY run_date, ingested_at,
+              customer_id NULLS FIRST, order_status NULLS FIRST, order_purchase_timestamp NULLS FIRST,
+              order_approved_at NULLS FIRST, order_delivered_carrier_date NULLS FIRST,
+              order_delivered_customer_date NULLS FIRST, order_estimated_delivery_date NULLS FIRST,
+              source_file NULLS FIRST) AS rn FROM order_headers)
+      WHERE rn = 1)
+GROUP BY 1"""
+
+ORDER_STATUS_HISTORY_SQL = """
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY i) AS INTEGER) AS change_no, order_status, run_date
+FROM (SELECT *, lag(order_status) OVER w AS prev, row_number() OVER w AS i FROM order_headers
+      WINDOW w AS (PARTITION BY order_id ORDER BY run_date, ingested_at, customer_id NULLS FIRST, order_status NULLS FIRST,
+        order_purchase_timestamp NULLS FIRST, order_approved_at NULLS FIRST, order_delivered_carrier_date NULLS FIRST,
+        order_delivered_customer_date NULLS FIRST, order_estimated_delivery_date NULLS FIRST, source_file NULLS FIRST))
+WHERE i = 1 OR order_status IS DISTINCT FROM prev"""
+
+UNRECORDED_BRONZE_FILES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT source_file, '{MANIFEST_ENTITY[t]}' AS entity, min(run_date) AS run_date, count(*) AS bronze_rows,
+  count(DISTINCT ingested_at) AS writes FROM {t} GROUP BY source_file"""
+    for t in RAW_TABLES
+) + ") WHERE source_file NOT IN (SELECT source_file FROM bronze_manifest WHERE source_file IS NOT NULL)"
+
+INGEST_WORK_LIST_SQL = """
+SELECT source_file, entity, file_size, file_mod_time, run_date FROM landing_files l
+WHERE NOT EXISTS (SELECT 1 FROM bronze_manifest m WHERE m.entity = l.entity AND m.source_file = l.source_file
+                  AND m.file_size = l.file_size AND m.file_mod_time = l.file_mod_time)"""

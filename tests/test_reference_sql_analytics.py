@@ -2,7 +2,7 @@
 
 import pytest
 
-from emporium.plans import customers, payments, sales
+from emporium.plans import customers, delivery, geography, payments, quality, reviews, sales
 from emporium.testing import compare_with_sql, duckdb_over
 
 CASES = [
@@ -35,3 +35,34 @@ def test_analytics_match_reference_sql(spark, sample, name, job, sql):
     folder, con = sample
     ok, msg = compare_with_sql(job(spark, folder), con, sql, digits=9)
     assert ok, f"{name}: {msg}"
+
+
+MORE = [
+    ("bronze_duplicate_audit", quality.bronze_duplicate_audit_job, quality.BRONZE_DUPLICATE_AUDIT_SQL),
+    ("key_version_conflicts", quality.key_version_conflicts_job, quality.KEY_VERSION_CONFLICTS_SQL),
+    ("raw_parse_failures", quality.raw_parse_failures_job, quality.RAW_PARSE_FAILURES_SQL),
+    ("quarantine_bad_rows", quality.quarantine_bad_rows_job, quality.QUARANTINE_BAD_ROWS_SQL),
+    ("referential_integrity", quality.referential_integrity_job, quality.REFERENTIAL_INTEGRITY_SQL),
+    ("late_arriving_orders", quality.late_arriving_orders_job, quality.LATE_ARRIVING_ORDERS_SQL),
+    ("order_status_history", quality.order_status_history_job, quality.ORDER_STATUS_HISTORY_SQL),
+    ("unrecorded_bronze_files", quality.unrecorded_bronze_files_job, quality.UNRECORDED_BRONZE_FILES_SQL),
+    ("ingest_work_list", quality.ingest_work_list_job, quality.INGEST_WORK_LIST_SQL),
+    ("geo_centroid", geography.geo_centroid_job, geography.GEO_CENTROID_SQL),
+    ("geolocation_invalid_coordinates", geography.geolocation_invalid_coordinates_job,
+     geography.GEOLOCATION_INVALID_COORDINATES_SQL),
+    ("geo_unmatched_zips", geography.geo_unmatched_zips_job, geography.GEO_UNMATCHED_ZIPS_SQL),
+    ("review_response_time", reviews.review_response_time_job, reviews.REVIEW_RESPONSE_TIME_SQL),
+    ("review_score_vs_delay", reviews.review_score_vs_delay_job, reviews.REVIEW_SCORE_VS_DELAY_SQL),
+    ("review_sentiment_by_category", reviews.review_sentiment_by_category_job, reviews.REVIEW_SENTIMENT_BY_CATEGORY_SQL),
+    ("order_funnel_timings", delivery.order_funnel_timings_job, delivery.ORDER_FUNNEL_TIMINGS_SQL),
+    ("shipping_limit_breaches", delivery.shipping_limit_breaches_job, delivery.SHIPPING_LIMIT_BREACHES_SQL),
+    ("delivery_lane_performance", delivery.delivery_lane_performance_job, delivery.DELIVERY_LANE_PERFORMANCE_SQL),
+    ("seller_scorecard", delivery.seller_scorecard_job, delivery.SELLER_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_quality_and_delivery_match_reference_sql(spark, sample, name, job, sql):
+    folder, con = sample
+    ok, msg = compare_with_sql(job(spark, folder), con, sql, digits=9)
+    assert ok, f"{name}: {msg}"
