@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.entities import ENTITIES
+from emporium.sources.lake import path_exists
 
 
 class RawTables:
@@ -26,5 +27,9 @@ class RawTables:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def entity(self, name: str) -> DataFrame | None:
-        """The bronze rows of an entity, by its landing name (``orders``)."""
-        return self.table(ENTITIES[name].raw_table)
+        """The bronze rows of an entity, by its landing name (``orders``);
+        None when the folder has no such table.  Other read errors raise."""
+        path = f"{self.root}/{ENTITIES[name].raw_table}.parquet"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path)
