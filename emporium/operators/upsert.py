@@ -118,3 +118,52 @@ def file_count(spark: SparkSession, path: str) -> int:
 def with_month_partition(df: DataFrame, date_col: str, name: str = "date_month") -> DataFrame:
     """Add the first day of the month of ``date_col`` as a partition column."""
     return df.withColumn(name, F.trunc(F.col(date_col), "month"))
+
+
+BUCKET_COLUMN = "_key_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int):
+    """A stable bucket number of the key (NULL keys included)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def bucketed_upsert(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    staging: str,
+    buckets: int,
+) -> bool:
+    """Keyed upsert that rewrites only the buckets the source touches.
+
+    The table is partitioned by a hash bucket of its key.  A key always
+    falls in the same bucket and keys are never deleted, so replacing the
+    touched buckets with their merged rows (dynamic partition overwrite)
+    leaves every other bucket's files as they are: a small drop rewrites a
+    small part of a large table.  Only the list of touched bucket numbers,
+    at most ``buckets`` of them, reaches the driver.
+    """
+    src = source.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    if not path_exists(spark, path):
+        _write(src, path, BUCKET_COLUMN, "errorifexists")
+        return True
+    schema = src.schema
+    target = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if src.subtract(target).isEmpty():
+        return False
+    touched = sorted(r[0] for r in src.select(BUCKET_COLUMN).distinct().collect())
+    affected = target.where(F.col(BUCKET_COLUMN).isin(touched))
+    merged = merge_keyed(affected, src, keys)
+    merged.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
+    (
+        staged.hint("rebalance", BUCKET_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
+    remove_own_folder(spark, staging)
+    return True

@@ -30,7 +30,7 @@ def _person_summary(orders: DataFrame, customers: DataFrame, fact_sales: DataFra
         F.min("purchase_ts").alias("first_purchase"),
         F.max("purchase_ts").alias("last_purchase"),
         F.max("order_purchase_date").alias("_last_date"),
-        F.sum("_order_total").alias("total_spent"),
+        F.sum("_order_total").cast("decimal(29,2)").alias("total_spent"),
     )
 
 

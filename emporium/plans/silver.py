@@ -28,7 +28,7 @@ from emporium.functions.parsing import (
     parse_time,
     parse_time_date,
 )
-from emporium.operators.upsert import read_table, upsert
+from emporium.operators.upsert import bucketed_upsert, read_table
 from emporium.operators.versions import first_by_ordering, newest_version
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
@@ -271,15 +271,21 @@ class StoredSilver(Silver):
         return read_table(self.lake.spark, self.lake.path("silver", name), schema)
 
 
-def write_silver(lake: Lake, entity: str, df: DataFrame) -> bool:
+# Silver tables are partitioned by a hash bucket of their key, so an upsert
+# rewrites only the buckets its keys fall in; size it to the table.
+SILVER_BUCKETS = 16
+
+
+def write_silver(lake: Lake, entity: str, df: DataFrame, buckets: int = SILVER_BUCKETS) -> bool:
     """Upsert one silver table by its keys; returns whether anything was written."""
     name = TABLE_NAMES[entity]
-    return upsert(
+    return bucketed_upsert(
         lake.spark,
         df,
         lake.path("silver", name),
         silver_keys(entity),
         lake.staging_path("silver", name),
+        buckets,
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from emporium.entities import ORDERS
 from emporium.functions.parsing import parse_time_date
-from emporium.operators.upsert import read_table, upsert
+from emporium.operators.upsert import BUCKET_COLUMN, bucketed_upsert, key_bucket, read_table
 from emporium.operators.versions import newest_version, oldest_version
 from emporium.plans import silver
 from emporium.sources.lake import Lake, path_exists
@@ -57,7 +57,9 @@ def _merge_versions(lake: Lake, table: str, batch: DataFrame, pick) -> DataFrame
     mine = pick(batch, ["order_id"])
     if not path_exists(spark, path):
         return mine
-    stored = read_table(spark, path, mine.schema)
+    # only the buckets of this batch's keys need reading
+    buckets = sorted(r[0] for r in mine.select(key_bucket(["order_id"], silver.SILVER_BUCKETS)).distinct().collect())
+    stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(buckets)).select(*mine.columns)
     touched = stored.join(mine.select("order_id"), stored["order_id"].eqNullSafe(mine["order_id"]), "left_semi")
     return pick(touched.unionByName(mine), ["order_id"])
 
@@ -67,9 +69,15 @@ def upsert_order_batch(lake: Lake, batch: DataFrame) -> None:
     spark = lake.spark
     winners = _merge_versions(lake, "order_versions", batch, newest_version)
     winners = winners.checkpoint()
-    upsert(spark, winners, lake.path("stream", "order_versions"), ["order_id"], lake.staging_path("stream", "versions"))
+    bucketed_upsert(
+        spark, winners, lake.path("stream", "order_versions"), ["order_id"], lake.staging_path("stream", "versions"),
+        silver.SILVER_BUCKETS,
+    )
     typed = silver.orders(winners)
-    upsert(spark, typed, lake.path("silver", "orders"), ["order_id"], lake.staging_path("silver", "orders"))
+    bucketed_upsert(
+        spark, typed, lake.path("silver", "orders"), ["order_id"], lake.staging_path("silver", "orders"),
+        silver.SILVER_BUCKETS,
+    )
 
 
 def start_orders_upsert(
@@ -101,7 +109,10 @@ def record_first_landings(lake: Lake, batch: DataFrame) -> None:
     """Apply one batch to the table of first landed versions per order."""
     spark = lake.spark
     first = _merge_versions(lake, "first_landings", batch, oldest_version).checkpoint()
-    upsert(spark, first, lake.path("stream", "first_landings"), ["order_id"], lake.staging_path("stream", "first"))
+    bucketed_upsert(
+        spark, first, lake.path("stream", "first_landings"), ["order_id"], lake.staging_path("stream", "first"),
+        silver.SILVER_BUCKETS,
+    )
 
 
 def start_first_landings(

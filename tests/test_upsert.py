@@ -60,3 +60,32 @@ def test_newest_version_rule(spark):
     ).withColumn("ingested_at", F.timestamp_seconds("t")).drop("t")
     got = {r["k"]: r["v"] for r in newest_version(df, ["k"]).collect()}
     assert got == {"k1": "new", "k2": "a", "k3": None, None: "n2"}
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from emporium.operators.upsert import BUCKET_COLUMN, bucketed_upsert
+
+    path = f"{scratch}/t"
+    rows = [(str(i), "v0") for i in range(200)] + [(None, "n0")]
+    bucketed_upsert(spark, _kv(spark, rows), path, ["k"], f"{scratch}/s1", 8)
+
+    def files():
+        out = {}
+        for d in os.listdir(path):
+            if d.startswith(BUCKET_COLUMN):
+                out[d] = sorted(os.listdir(f"{path}/{d}"))
+        return out
+
+    before = files()
+    assert len(before) == 8
+    assert bucketed_upsert(spark, _kv(spark, [("7", "v1"), ("900", "new"), (None, "n1")]), path, ["k"], f"{scratch}/s2", 8)
+    after = files()
+    got = {r["k"]: r["v"] for r in read_table(spark, path, _kv(spark, []).schema).collect()}
+    assert len(got) == 202 and got["7"] == "v1" and got["900"] == "new" and got[None] == "n1" and got["8"] == "v0"
+    touched = spark.createDataFrame([("7",), ("900",), (None,)], "k string").select(
+        F.pmod(F.xxhash64("k"), F.lit(8)).alias("b")).collect()
+    touched = {f"{BUCKET_COLUMN}={r['b']}" for r in touched}
+    for d in before:
+        if d not in touched:
+            assert before[d] == after[d], d
+    assert not bucketed_upsert(spark, _kv(spark, [("7", "v1")]), path, ["k"], f"{scratch}/s3", 8)
