@@ -167,3 +167,54 @@ def bucketed_upsert(
     )
     remove_own_folder(spark, staging)
     return True
+
+
+def partitioned_upsert(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    staging: str,
+    partition_by: str,
+) -> bool:
+    """Keyed upsert of a partitioned table that rewrites only affected partitions.
+
+    Affected partitions are those of source rows the target lacks and those
+    holding the target rows they replace (a row whose partition value changed
+    touches both).  Those partitions are rewritten with their merged rows by
+    dynamic partition overwrite; all others keep their files.  When an
+    affected partition would end up empty, overwriting cannot clear it, so
+    the whole table is rewritten instead.  Only the affected partition
+    values reach the driver.
+    """
+    if not path_exists(spark, path):
+        _write(source, path, partition_by, "errorifexists")
+        return True
+    target = read_table(spark, path, source.schema)
+    changed = source.subtract(target)
+    old = target.join(changed.select(*keys), null_safe_key_condition(target, changed, keys), "left_semi")
+    touched = [
+        r[0] for r in changed.select(partition_by).union(old.select(partition_by)).distinct().collect()
+    ]
+    if not touched:
+        return False
+    in_touched = F.col(partition_by).isin([t for t in touched if t is not None])
+    if any(t is None for t in touched):
+        in_touched = in_touched | F.col(partition_by).isNull()
+    merged = merge_keyed(target.where(in_touched), source.where(in_touched), keys)
+    _write(merged, staging, partition_by, "overwrite")
+    staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
+    filled = {r[0] for r in staged.select(partition_by).distinct().collect()}
+    if set(touched) - filled:
+        remove_own_folder(spark, staging)
+        overwrite_table(spark, merge_keyed(target, source, keys), path, staging, partition_by)
+        return True
+    (
+        staged.hint("rebalance", partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+    remove_own_folder(spark, staging)
+    return True

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from emporium.functions import rules
 from emporium.operators.calendar import DEFAULT_END, DEFAULT_START, date_spine
-from emporium.operators.upsert import read_table, replace, upsert, with_month_partition
+from emporium.operators.upsert import partitioned_upsert, read_table, replace, upsert, with_month_partition
 from emporium.plans.silver import SILVER_CTES, Silver
 from emporium.sources.lake import Lake, default_lake_root
 
@@ -202,9 +202,9 @@ def partition_column(grain: str) -> str:
 def write_gold(lake: Lake, name: str, df: DataFrame, grain: str = "month") -> bool:
     """Write one gold table: the calendar is replaced whole, the rest upserted by key.
 
-    Facts are written partitioned by purchase month (or day).  The upsert
-    rewrites the whole table, so a row whose date changes leaves no copy in
-    its old partition.
+    Facts are written partitioned by purchase month (or day).  Their upsert
+    rewrites only the partitions holding changed rows or the rows they
+    replace, so a row whose date changes leaves no copy in its old partition.
     """
     spark = lake.spark
     path, staging = lake.path("gold", name), lake.staging_path("gold", name)
@@ -214,7 +214,7 @@ def write_gold(lake: Lake, name: str, df: DataFrame, grain: str = "month") -> bo
         part = partition_column(grain)
         if part == "date_month":
             df = with_month_partition(df, "date_key")
-        return upsert(spark, df, path, GOLD_KEYS[name], staging, partition_by=part)
+        return partitioned_upsert(spark, df, path, GOLD_KEYS[name], staging, part)
     return upsert(spark, df, path, GOLD_KEYS[name], staging)
 
 

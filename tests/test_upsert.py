@@ -89,3 +89,25 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch):
         if d not in touched:
             assert before[d] == after[d], d
     assert not bucketed_upsert(spark, _kv(spark, [("7", "v1")]), path, ["k"], f"{scratch}/s3", 8)
+
+
+def test_partitioned_upsert_moves_rows_and_keeps_other_partitions(spark, scratch):
+    from emporium.operators.upsert import partitioned_upsert
+
+    path = f"{scratch}/t"
+    schema = "k string, v string, d string"
+    rows = [("1", "a", "2018-01"), ("2", "b", "2018-01"), ("3", "c", "2018-02"), ("4", "d", "2018-03"), (None, "n", None)]
+    partitioned_upsert(spark, spark.createDataFrame(rows, schema), path, ["k"], f"{scratch}/s1", "d")
+    march = sorted(os.listdir(f"{path}/d=2018-03"))
+    # key 1 moves from January to February; key 5 is new
+    src = spark.createDataFrame([("1", "a", "2018-02"), ("5", "e", "2018-02")], schema)
+    assert partitioned_upsert(spark, src, path, ["k"], f"{scratch}/s2", "d")
+    got = sorted((tuple(r) for r in read_table(spark, path, spark.createDataFrame([], schema).schema).collect()), key=str)
+    assert got == sorted([("1", "a", "2018-02"), ("2", "b", "2018-01"), ("3", "c", "2018-02"), ("4", "d", "2018-03"),
+                          ("5", "e", "2018-02"), (None, "n", None)], key=str)
+    assert sorted(os.listdir(f"{path}/d=2018-03")) == march
+    # key 2 leaves January, which empties: the fallback rewrite leaves no stale copy
+    assert partitioned_upsert(spark, spark.createDataFrame([("2", "b", "2018-03")], schema), path, ["k"], f"{scratch}/s3", "d")
+    got = {r["k"]: r["d"] for r in read_table(spark, path, spark.createDataFrame([], schema).schema).collect()}
+    assert got["2"] == "2018-03" and len(got) == 6
+    assert not partitioned_upsert(spark, spark.createDataFrame([("2", "b", "2018-03")], schema), path, ["k"], f"{scratch}/s4", "d")
