@@ -208,3 +208,12 @@ SELECT f.seller_key, count(*) AS items, count(DISTINCT f.order_id) AS orders, su
   coalesce(any_value(late.late_orders), 0) AS late_orders, any_value(rv.avg_review_score) AS avg_review_score
 FROM fact_sales f LEFT JOIN late ON f.seller_key = late.seller_key LEFT JOIN rv ON f.seller_key = rv.seller_key
 GROUP BY 1"""
+
+SELLER_CUSTOMER_DISTANCE_SQL = f"""WITH {GOLD_CTES},
+l AS (SELECT s.seller_state, c.customer_state,
+        2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(c.customer_lat - s.seller_lat) / 2), 2)
+          + cos(radians(s.seller_lat)) * cos(radians(c.customer_lat))
+            * pow(sin(radians(c.customer_lng - s.seller_lng) / 2), 2)))) AS d
+      FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_key JOIN dim_customer c ON f.customer_key = c.customer_key
+      WHERE s.seller_lat IS NOT NULL AND s.seller_lng IS NOT NULL AND c.customer_lat IS NOT NULL AND c.customer_lng IS NOT NULL)
+SELECT seller_state, customer_state, count(*) AS items, avg(d) AS avg_distance_km, max(d) AS max_distance_km FROM l GROUP BY 1, 2"""

@@ -6,12 +6,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.entities import BY_RAW_TABLE, ENTITIES, LINEAGE_COLUMNS
-from emporium.functions.parsing import PARSERS, is_unparsable, parse_time_date
-from emporium.operators.upsert import upsert
+from emporium.functions.parsing import is_unparsable, parse_time_date
 from emporium.operators.versions import oldest_version
 from emporium.plans.silver import SILVER_CTES, Silver, _coord_sql, _int_sql, _money_sql, _ts_sql
 from emporium.sources.lake import Lake, default_lake_root

@@ -44,7 +44,7 @@ def monthly_revenue_growth(fact_sales: DataFrame) -> DataFrame:
     out = full.join(prev, "month_start", "left")
     growth = F.when(
         F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
-        ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")).cast("double"),
+        (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double"),
     )
     return out.select("month_start", "revenue", "prev_revenue", growth.alias("growth"))
 
@@ -345,3 +345,21 @@ FREIGHT_SHARE_BY_STATE_SQL = f"""WITH {GOLD_CTES}
 SELECT customer_state, items, freight, total, CAST(freight AS DOUBLE) / nullif(CAST(total AS DOUBLE), 0) AS freight_share
 FROM (SELECT c.customer_state, count(*) AS items, sum(f.freight_amount) AS freight, sum(f.total_amount) AS total
       FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY 1)"""
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""WITH {GOLD_CTES},
+m AS (SELECT date_trunc('month', date_key) AS month_start, sum(total_amount) AS rev FROM fact_sales
+      WHERE date_key IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM m),
+f AS (SELECT s.month_start, CAST(coalesce(m.rev, 0) AS DECIMAL(29,2)) AS revenue FROM s LEFT JOIN m ON s.month_start = m.month_start)
+SELECT month_start, revenue, lag(revenue) OVER (ORDER BY month_start) AS prev_revenue,
+  CAST(revenue - lag(revenue) OVER (ORDER BY month_start) AS DOUBLE)
+    / nullif(CAST(lag(revenue) OVER (ORDER BY month_start) AS DOUBLE), 0) AS growth
+FROM f"""
+
+FREIGHT_BY_WEIGHT_CLASS_SQL = f"""WITH {GOLD_CTES}
+SELECT p.weight_class, count(*) AS items, avg(CAST(f.sales_amount AS DOUBLE)) AS avg_price,
+  avg(CAST(f.freight_amount AS DOUBLE)) AS avg_freight,
+  CAST(sum(CASE WHEN f.sales_amount IS NOT NULL AND f.freight_amount IS NOT NULL THEN f.freight_amount END) AS DOUBLE)
+    / nullif(CAST(sum(CASE WHEN f.sales_amount IS NOT NULL AND f.freight_amount IS NOT NULL THEN f.sales_amount END)
+             AS DOUBLE), 0) AS freight_ratio
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1"""

@@ -58,6 +58,9 @@ MORE = [
     ("shipping_limit_breaches", delivery.shipping_limit_breaches_job, delivery.SHIPPING_LIMIT_BREACHES_SQL),
     ("delivery_lane_performance", delivery.delivery_lane_performance_job, delivery.DELIVERY_LANE_PERFORMANCE_SQL),
     ("seller_scorecard", delivery.seller_scorecard_job, delivery.SELLER_SCORECARD_SQL),
+    ("seller_customer_distance", delivery.seller_customer_distance_job, delivery.SELLER_CUSTOMER_DISTANCE_SQL),
+    ("monthly_revenue_growth", sales.monthly_revenue_growth_job, sales.MONTHLY_REVENUE_GROWTH_SQL),
+    ("freight_by_weight_class", sales.freight_by_weight_class_job, sales.FREIGHT_BY_WEIGHT_CLASS_SQL),
 ]
 
 
