@@ -18,7 +18,15 @@ from emporium.entities import SILVER_ENTITIES
 from emporium.operators.calendar import DEFAULT_END, DEFAULT_START
 from emporium.plans.gold import DEFAULT_AS_OF, GOLD_TABLES, Gold, read_gold, write_gold
 from emporium.plans.reports import REPORTS, run_reports
-from emporium.plans.silver import TABLE_NAMES, TRANSFORMS, Silver, StoredSilver, read_silver, write_silver
+from emporium.plans.silver import (
+    SILVER_BUCKETS,
+    TABLE_NAMES,
+    TRANSFORMS,
+    Silver,
+    StoredSilver,
+    read_silver,
+    write_silver,
+)
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
 
@@ -37,11 +45,17 @@ def _counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def silver_refresh(
-    spark: SparkSession, lake: Lake, bronze, entities: Sequence[str] = SILVER_ENTITIES
+    spark: SparkSession,
+    lake: Lake,
+    bronze,
+    entities: Sequence[str] = SILVER_ENTITIES,
+    buckets: int = SILVER_BUCKETS,
 ) -> dict[str, DataFrame]:
     """Upsert every silver table from ``bronze``; entities without bronze are skipped.
 
-    Returns the written tables as read back, by silver table name.
+    ``buckets`` is the number of key buckets a table is partitioned into; keep
+    it fixed for the life of a table.  Returns the written tables as read
+    back, by silver table name.
     """
     out = {}
     for entity in entities:
@@ -49,7 +63,7 @@ def silver_refresh(
         if raw is None:
             continue
         df = TRANSFORMS[entity](raw)
-        write_silver(lake, entity, df)
+        write_silver(lake, entity, df, buckets)
         out[TABLE_NAMES[entity]] = read_silver(lake, entity, df.schema)
     return out
 
