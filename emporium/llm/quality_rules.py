@@ -130,8 +130,12 @@ def judged(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = CASCADE_
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their own columns."""
-    return judged(docs, text).filter("kept").select("row.*")
+    """The rows of ``docs`` that no rule rejects, with their own columns.
+
+    A filter on ``kept`` would be moved below the counts, which repeats them once per use; a generator isn't.
+    """
+    kept = F.filter(F.array("row"), lambda row: F.col("kept"))
+    return judged(docs, text).select(F.inline(kept))
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
