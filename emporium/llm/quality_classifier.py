@@ -30,6 +30,9 @@ FEATURES = 1 << 16
 #: The last columns hold the share of distinct words, in eighths, and one column for each punctuation mark.
 RARITY, MARKS = FEATURES - 512, FEATURES - 256
 
+#: Brings the shares of words to the size of the other features.
+SCALE = 10
+
 
 class Features(NamedTuple):
     row: np.ndarray
@@ -61,12 +64,16 @@ def text_features(texts: pa.Array) -> Features:
     return Features(
         np.concatenate([row, np.arange(len(texts))]),
         np.concatenate([column, RARITY + (8 * distinct).astype(np.int64)]),
-        np.concatenate([np.sqrt(counts / total[row]), np.ones(len(texts))]),
+        np.concatenate([SCALE * np.sqrt(counts / total[row]), np.ones(len(texts))]),
     )
 
 
-def fit_ordinal(found: Features, grades: np.ndarray, turns: int = 200, rate: float = 0.1, decay: float = 1e-5) -> OrdinalModel:
-    """Maximum likelihood by gradient steps whose size adapts to each weight (Adam)."""
+def fit_ordinal(found: Features, grades: np.ndarray, turns: int = 300, rate: float = 0.03, sparsity: float = 3e-4) -> OrdinalModel:
+    """Maximum likelihood by gradient steps whose size adapts to each weight (Adam).
+
+    After each step all weights move towards zero by ``sparsity`` of its size, so only words that tell
+    grades apart keep one; most words are too rare to.
+    """
     top = int(grades.max())
     # Thresholds are a first value and the logarithms of the steps to the next.
     parameters = np.zeros(FEATURES + max(1, top))
@@ -87,14 +94,17 @@ def fit_ordinal(found: Features, grades: np.ndarray, turns: int = 200, rate: flo
         np.add.at(by_threshold, grades, lower * (1 - lower) / likelihood / len(grades))
         later = np.cumsum(by_threshold[1:-1][::-1])[::-1]
         later[1:] *= np.exp(parameters[FEATURES + 1 :])
-        by_weight = np.bincount(found.column, found.value * by_score[found.row], FEATURES) + decay * model.weights
+        by_weight = np.bincount(found.column, found.value * by_score[found.row], FEATURES)
         slope = np.concatenate([by_weight, later])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        parameters -= rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.999**turn)) + 1e-8)
+        step = rate / (np.sqrt(square / (1 - 0.999**turn)) + 1e-6)
+        parameters -= step * mean / (1 - 0.9**turn)
+        weights = parameters[:FEATURES]
+        parameters[:FEATURES] = np.sign(weights) * np.maximum(np.abs(weights) - sparsity * step[:FEATURES], 0)
     return OrdinalModel(parameters[:FEATURES].copy(), thresholds())
 
 
-def fit_quality(rated: DataFrame, docs: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade", sample_rows: int = 8000) -> OrdinalModel:
+def fit_quality(rated: DataFrame, docs: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade", sample_rows: int = 20_000) -> OrdinalModel:
     """Fit to at most ``sample_rows`` rows of ``rated`` (``id``, ``grade``) that have a document."""
     chosen = rated.select(F.col(id).alias("id"), F.col(grade).cast("int").alias("grade")).dropna()
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "grade").limit(sample_rows)
