@@ -14,10 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of valid text, as regular expressions over the whole value.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
+MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -65,16 +65,14 @@ def parse_coordinate(c: Column | str) -> Column:
     return F.when(c.rlike(COORDINATE_PATTERN), c.try_cast("double"))
 
 
-# Each kind of typed raw column, with the parser that reads it.
-PARSERS = {
-    "time": parse_time,
-    "integer": parse_int,
-    "money": parse_money,
-    "coordinate": parse_coordinate,
-}
+# Kinds of typed raw columns whose shape alone decides; times must also name a real instant.
+PATTERNS = {"integer": INTEGER_PATTERN, "money": MONEY_PATTERN, "coordinate": COORDINATE_PATTERN}
 
 
 def is_unparsable(kind: str, c: Column | str) -> Column:
-    """True when the text is present but does not read as ``kind``."""
+    """True when the text is present but breaks the rule of ``kind``.
+
+    A number too large for its column obeys the rule, so it isn't reported.
+    """
     c = _col(c)
-    return c.isNotNull() & PARSERS[kind](c).isNull()
+    return c.isNotNull() & (parse_time(c).isNull() if kind == "time" else ~c.rlike(PATTERNS[kind]))

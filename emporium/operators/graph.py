@@ -81,4 +81,6 @@ def pagerank(
             diff = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             if diff is not None and diff < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return ranks.select("node", "rank")

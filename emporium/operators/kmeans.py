@@ -85,9 +85,13 @@ def kmeans_fixed_point(
                     .first()
                 )
                 new_centers.append((float(far[0]), float(far[1])))
-        if new_centers == centers:
-            break
+        # Sums depend on the order of their parts, so equal centres may differ in the last digits.
+        moved = max(abs(a - b) for new, old in zip(new_centers, centers) for a, b in zip(new, old))
         centers = new_centers
+        if moved < 1e-10:
+            break
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     assigned = pts.withColumn("cluster", nearest_center(X, Y, centers))
     table = F.array(*[F.struct(F.lit(cx).alias("cx"), F.lit(cy).alias("cy")) for cx, cy in centers])
     chosen = F.element_at(table, F.col("cluster") + 1)

@@ -35,17 +35,18 @@ def _classifier(train: DataFrame, categorical: list[str], numeric: list[str], la
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
 
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categorical
-    ]
+    indexer = StringIndexer(
+        inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep", stringOrderType="alphabetAsc"
+    ).fit(train)
+    # Trees need a bin for every category, the one for unseen values included.
+    bins = max([64, *(len(labels) + 1 for labels in indexer.labelsArray)])
     assembler = VectorAssembler(
         inputCols=[f"{c}_ix" for c in categorical] + numeric, outputCol="_features", handleInvalid="keep"
     )
     gbt = GBTClassifier(
-        featuresCol="_features", labelCol=label, maxIter=60, maxDepth=4, maxBins=64, stepSize=0.1, seed=seed
+        featuresCol="_features", labelCol=label, maxIter=60, maxDepth=4, maxBins=bins, stepSize=0.1, seed=seed
     )
-    return Pipeline(stages=indexers + [assembler, gbt]).fit(train)
+    return Pipeline(stages=[indexer, assembler, gbt]).fit(train)
 
 
 def _positive_probability():
@@ -201,7 +202,9 @@ def category_demand_forecast(
     grid = m.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(-trend_months + 1), F.lit(0))).alias("_t")
     )
-    series = grid.join(recent.select("category", "_t", "items", "gmv"), ["category", "_t"], "left").select(
+    sold = recent.select(F.col("category").alias("_category"), F.col("_t").alias("_month"), "items", "gmv")
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("_t") == F.col("_month"))
+    series = grid.join(sold, same, "left").select(
         "category",
         "_t",
         F.coalesce("items", F.lit(0)).cast("double").alias("_items"),

@@ -43,6 +43,7 @@ def start_bronze_stream(
         .option("quote", '"')
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("maxFileAge", "36500d")  # late files with an old date are read too
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

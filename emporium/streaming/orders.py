@@ -32,6 +32,9 @@ from emporium.operators.versions import newest_version, oldest_version
 from emporium.plans import silver
 from emporium.sources.lake import Lake, path_exists
 
+# Older files than this, compared with the newest one seen, are skipped; late drops must not be.
+MAX_FILE_AGE = "36500d"
+
 ORDER_VERSION_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in ORDERS.columns]
     + [
@@ -44,7 +47,7 @@ ORDER_VERSION_SCHEMA = StructType(
 
 def read_order_versions(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of order versions; files are taken oldest first."""
-    reader = spark.readStream.schema(ORDER_VERSION_SCHEMA)
+    reader = spark.readStream.schema(ORDER_VERSION_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
