@@ -36,8 +36,8 @@ from emporium.llm.tables import read_table, settled
 from emporium.llm.words import in_small_blocks
 
 END_MARK = 1
-#: Characters that are tokenized at once; texts are parted at blanks, which no token crosses.
-PART_CHARS = 200_000
+#: Words whose ids a worker process remembers from task to task, and their longest length.
+KNOWN_WORDS, KNOWN_CHARS = 500_000, 64
 BLOCK_PIECES = 50_000
 
 
@@ -159,39 +159,41 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[Placed]:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
+def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, tuple[int, ...]]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return tokenizer, {}
 
 
-def _parts(text: str) -> Iterator[str]:
-    at = 0
-    while len(text) - at > PART_CHARS:
-        blank = text.find(" ", at + PART_CHARS)
-        if blank < 0:
-            break
-        yield text[at:blank]
-        at = blank
-    yield text[at:]
+def token_ids(tokenizer: Tokenizer, text: str, known: dict[str, tuple[int, ...]]) -> np.ndarray:
+    """The ids of the whole text and its end mark.
 
-
-def token_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    """The ids of the whole text and its end mark."""
-    found = [np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4") for part in _parts(text)]
-    return np.concatenate([*found, np.array([END_MARK], "<u4")])
+    The vocabulary drops blanks and no token crosses them, so words are tokenized one by one and remembered.
+    """
+    found: list[int] = []
+    for word in text.replace("\n", " ").split(" "):
+        ids = known.get(word)
+        if ids is None:
+            ids = tuple(tokenizer.encode(word, add_special_tokens=False).ids)
+            if len(word) <= KNOWN_CHARS:
+                if len(known) >= KNOWN_WORDS:
+                    known.clear()
+                known[word] = ids
+        found += ids
+    found.append(END_MARK)
+    return np.array(found, "<u4")
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
     """``docs`` (id, text) cut into pieces: id, piece, start, length, ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer, known = _tokenizer(definition)
         for block in in_small_blocks(batches, "text"):
             rows, pieces = [], []
             for row, text in enumerate(block.column("text").to_pylist()):
-                ids = token_ids(tokenizer, text or "")
+                ids = token_ids(tokenizer, text or "", known)
                 rows += [row] * len(starts := range(0, len(ids), capacity))
                 pieces += [(i, start, ids[start : start + capacity]) for i, start in enumerate(starts)]
             yield pa.RecordBatch.from_arrays(
