@@ -22,6 +22,7 @@ from __future__ import annotations
 import bisect
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -31,13 +32,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from emporium.llm.tables import read_table, settled
 from emporium.llm.words import in_small_blocks
 
 END_MARK = 1
 #: Words whose ids a worker process remembers from task to task, and their longest length.
-KNOWN_WORDS, KNOWN_CHARS = 500_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
+#: Letters that have one lower-case form and never combine, then punctuation other than the apostrophe.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 BLOCK_PIECES = 50_000
 
 
@@ -158,42 +162,65 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[Placed]:
     return plan.rows
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, tuple[int, ...]]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+class WordTokenizer:
+    """The ids of whole texts, found word by word.
 
+    The vocabulary is one of lower-case words that drops blanks, and no token crosses a blank or the end of
+    a run of letters.  So the ids of a word, and of its letters, are the same wherever it stands and are remembered.
+    Plain letters go to the model without the search for accents to combine and places to split, which takes longer
+    than the model itself; all other words take the full way.
+    """
 
-def token_ids(tokenizer: Tokenizer, text: str, known: dict[str, tuple[int, ...]]) -> np.ndarray:
-    """The ids of the whole text and its end mark.
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.full = Tokenizer.from_str(definition)
+        self.full.encode_special_tokens = True
+        self.letters = Tokenizer(self.full.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[str, bytes] = {}
 
-    The vocabulary drops blanks and no token crosses them, so words are tokenized one by one and remembered.
-    """
-    found: list[int] = []
-    for word in text.replace("\n", " ").split(" "):
-        ids = known.get(word)
+    def remembered(self, tokenizer: Tokenizer, word: str) -> bytes:
+        ids = self.known.get(word)
         if ids is None:
-            ids = tuple(tokenizer.encode(word, add_special_tokens=False).ids)
-            if len(word) <= KNOWN_CHARS:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                known[word] = ids
-        found += ids
-    found.append(END_MARK)
-    return np.array(found, "<u4")
+            ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            self.remember(word, ids)
+        return ids
+
+    def remember(self, word: str, ids: bytes) -> None:
+        if len(word) <= KNOWN_CHARS:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            self.known[word] = ids
+
+    def word(self, word: str) -> bytes:
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            return self.remembered(self.full, word)
+        letters, marks = plain.groups()
+        ids = self.remembered(self.letters, letters.lower()) + (self.remembered(self.full, marks) if marks else b"")
+        self.remember(word, ids)
+        return ids
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of the whole text and its end mark."""
+        known = self.known
+        found = [known.get(word) or self.word(word) for word in text.replace("\n", " ").split(" ") if word]
+        return np.append(np.frombuffer(b"".join(found), "<u4"), np.array([END_MARK], "<u4"))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
     """``docs`` (id, text) cut into pieces: id, piece, start, length, ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(definition)
+        tokenizer = _tokenizer(definition)
         for block in in_small_blocks(batches, "text"):
             rows, pieces = [], []
             for row, text in enumerate(block.column("text").to_pylist()):
-                ids = token_ids(tokenizer, text or "", known)
+                ids = tokenizer.ids(text or "")
                 rows += [row] * len(starts := range(0, len(ids), capacity))
                 pieces += [(i, start, ids[start : start + capacity]) for i, start in enumerate(starts)]
             yield pa.RecordBatch.from_arrays(
