@@ -1,16 +1,17 @@
 """Remove boilerplate lines: those that stand on many distinct sites.
 
 One HyperLogLog sketch per line gathers the sites that it occurs on.  Sketches merge by aggregation,
-so a line on millions of pages leaves each task as one small sketch.  Where the estimate lies too near
-the threshold to decide, the line's distinct sites are counted exactly.
+so a line on millions of pages leaves each task as one small sketch.  Lines that may stand on enough sites
+are then counted exactly, and only on original pages.
 
-A document of which boilerplate makes up more than half is left whole: it is a copy of another
-document, not a page with a frame around it, and goes or stays as a document in near-duplicate
-removal.
+A page is original if at least a third of its passages of a few words occur in no text before it (texts are
+taken in the order of their hashes).  In a group of copies and near copies only the first is original, so the
+group doesn't make its own lines boilerplate, while pages around which a site puts the same frame all count.
 
 Defined cases: lines are compared without blanks at their ends; lines shorter than ``min_chars`` repeat
 by chance and stay; a NULL site counts for no site; a NULL text stays NULL; repeated rows are cleaned
-alike; an empty table gives an empty result.  All columns pass through, whatever their names.
+alike; a text of which boilerplate makes up more than half stays whole;
+an empty table gives an empty result.  All columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -23,12 +24,29 @@ from emporium.llm.tables import read_table, settled
 #: Sketches of 2^12 registers have a standard error of 1.04 / sqrt(2^12).
 LOG_REGISTERS = 12
 STANDARD_ERROR = 1.04 / 2 ** (LOG_REGISTERS / 2)
+#: Up to six words in a row, counted from the start of a line, so a changed word changes one passage.
+PASSAGE = r"(?:[^\s]+[^\S\n]*){1,6}"
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def original_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """text_key of each text with at least a third of its passages in no text before it."""
+    passages = F.array_distinct(F.regexp_extract_all(text, F.lit(PASSAGE), 0))
+    return (
+        docs.select(F.xxhash64(text).alias("text_key"), passages.alias("passages"))
+        .select("text_key", F.size("passages").alias("n"), F.explode("passages").alias("passage"))
+        .groupBy(F.xxhash64(F.trim("passage")).alias("passage"))
+        .agg(F.min(F.struct("text_key", "n")).alias("first"))
+        .groupBy("first")
+        .count()
+        .filter("3 * count >= first.n")
+        .select("first.text_key")
+    )
+
+
 def boilerplate_lines(docs: DataFrame, min_sites: int, min_chars: int, text: str = "text", site: str = "source") -> DataFrame:
     """Which text holds which boilerplate: text_key, line_keys."""
     lines = (
@@ -43,15 +61,16 @@ def boilerplate_lines(docs: DataFrame, min_sites: int, min_chars: int, text: str
         lines.groupBy("line_key")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS))).alias("sites"))
         .filter(F.col("sites") >= min_sites - unsure)
-        .select("line_key", (F.col("sites") <= min_sites + unsure).alias("near"))
+        .select("line_key")
     )
     placed = settled(lines.join(spread, "line_key").distinct())
-    clear = placed.filter("not near").select("text_key", "line_key")
-    counted = (
-        placed.filter("near").groupBy("line_key").agg(F.countDistinct("site").alias("sites")).filter(F.col("sites") >= min_sites)
+    framing = (
+        placed.join(original_texts(docs, text), "text_key", "left_semi")
+        .groupBy("line_key")
+        .agg(F.countDistinct("site").alias("sites"))
+        .filter(F.col("sites") >= min_sites)
     )
-    close = placed.filter("near").join(counted, "line_key", "left_semi").select("text_key", "line_key")
-    return clear.union(close).groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
+    return placed.join(framing, "line_key", "left_semi").groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
 
 
 def cleaned(
