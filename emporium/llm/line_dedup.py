@@ -10,8 +10,8 @@ group doesn't make its own lines boilerplate, while pages around which a site pu
 
 Defined cases: lines are compared without blanks at their ends; lines shorter than ``min_chars`` repeat
 by chance and stay; a NULL site counts for no site; a NULL text stays NULL; repeated rows are cleaned
-alike; a text of which boilerplate makes up more than half stays whole;
-an empty table gives an empty result.  All columns pass through, whatever their names.
+alike; a text of nothing but boilerplate has no page to clean and stays whole, so that near-duplicate removal
+can keep one of its copies; an empty table gives an empty result.  All columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -79,8 +79,7 @@ def cleaned(
     """``docs`` as the column ``row``, with the cleaned text and n_removed, the number of lines taken out."""
     found = boilerplate_lines(docs, min_sites, min_chars, text, site)
     rest = F.filter(F.split("body", "\n"), lambda line: ~F.array_contains("line_keys", _line_key(line)))
-    mostly = 2 * F.length(F.array_join("rest", "\n")) < F.length("body")
-    changed = F.col("rest").isNotNull() & ~mostly
+    changed = F.exists("rest", lambda line: F.trim(line) != "")
     return (
         docs.select(F.struct("*").alias("row"), F.col(text).alias("body"), F.xxhash64(text).alias("text_key"))
         .join(found, "text_key", "left")
