@@ -12,8 +12,9 @@ reaches a threshold.
 4. Links are followed to their ends, and a document's component is the smallest id that it can reach.
 
 Defined cases: a NULL text, or one without words, has an empty set and is linked with nothing; a text with
-fewer words than a shingle is one shingle; rows that repeat an id get the same component; rows with a NULL id
-can't be named, take no part and are kept; an empty table gives an empty result.
+fewer words than a shingle is one shingle; rows that repeat an id are told apart by their text, each in the
+component of its own text; of rows that repeat id and text one is kept, whichever their other columns; rows with
+a NULL id can't be named, take no part and are kept; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
@@ -126,33 +127,50 @@ def cells(classes: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
-) -> DataFrame:
-    """One row per document with an id: ``id``, n_shingles, component_id, kept (it is its component's smallest id)."""
+def _named(docs: DataFrame, id: str, text: str) -> Column:
+    """What tells documents apart: id and text_key."""
+    return F.struct(docs[f"`{id}`"].alias("id"), F.xxhash64(docs[f"`{text}`"]).alias("text_key"))
+
+
+def grouped(docs: DataFrame, id: str, text: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs`` with an id: id (with text_key), n_shingles, component (its smallest id), kept."""
     if percent < 80:
         raise ValueError("the bands find similarities of 80 percent and more")
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).filter("id is not null")
-    sets = settled(sketched(texts, shingle_words))
-    classes = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("c"))
+    texts = docs.select(_named(docs, id, text).alias("id"), F.col(text).alias("text")).filter("id.id is not null")
+    sets = settled(sketched(texts, shingle_words).withColumn("at", F.monotonically_increasing_id()))
+    classes = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("id", "at", "n_shingles", "bands")).alias("c"))
     members = cells(classes.select("c.*")).join(texts.dropDuplicates(["id"]), "id")
     groups = connected_components(compared(members, shingle_words, percent))
     found = (
-        classes.select("set_key", F.col("c.id").alias("node"))
+        classes.select("set_key", F.col("c.id").alias("node"), F.col("c.at").alias("first"))
         .join(groups, "node", "left")
-        .select("set_key", F.coalesce("component", "node").alias("component"))
+        .select("set_key", F.coalesce("component", "node").alias("component"), "first")
     )
     component = F.coalesce("component", "id")
-    return sets.join(found, "set_key", "left").select(
-        F.col("id").alias(id), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")
+    kept = (F.col("id") == component) & (F.col("at") == F.coalesce("first", "at"))
+    return sets.join(found, "set_key", "left").select("id", "n_shingles", component.alias("component"), kept.alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One row per document with an id: ``id``, n_shingles, component_id, kept (it is the first of its component)."""
+    return grouped(docs, id, text, **options).select(
+        F.col("id.id").alias(id), "n_shingles", F.col("component.id").alias("component_id"), "kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    gone = near_duplicates(docs, id, text, **options).filter("not kept").select(F.col(id).alias("gone")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"))
-    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("row.*")
+    gone = grouped(docs, id, text, **options).filter("not kept")
+    # A row that isn't kept, but has the id and text of its component, repeats the row that is.
+    gone = gone.select("id.*", (F.col("id") == F.col("component")).alias("repeats")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), _named(docs, id, text).alias("named")).select("row", "named.*")
+    number = F.row_number().over(Window.partitionBy("id", "text_key").orderBy("id", "text_key"))
+    return (
+        rows.join(gone, ["id", "text_key"], "left")
+        .withColumn("number", number)
+        .filter("repeats is null or (repeats and number = 1)")
+        .select("row.*")
+    )
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
