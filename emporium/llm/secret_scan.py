@@ -3,8 +3,9 @@
 Three kinds have a known form: values assigned to names such as ``password``, access keys, and long hexadecimal
 strings.  Everything else is found by the token-efficiency test: a tokenizer's vocabulary covers ordinary
 words, names and paths with few tokens, while a random string breaks into pieces of one or two
-characters.  Strings of at least ``RANDOM_LENGTH`` characters with letters and digits are tested, apart
-from digests and identifiers, which look random but are public.
+characters.  Strings of at least ``RANDOM_LENGTH`` characters with a letter are tested, apart from digests and
+identifiers, which look random but are public.  If a string passes as a whole, its parts between ``=`` and ``/``
+are tested, so that a long name or path doesn't hide the secret that is joined to it.
 
 Defined cases: a NULL text has no secrets; spans of different known kinds may overlap; a string that
 overlaps a span of a known kind isn't reported again; repeated rows are treated alike; an empty table gives an
@@ -37,7 +38,9 @@ KINDS = [kind for kind, *_ in KNOWN_FORMS]
 
 RANDOM_LENGTH = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{RANDOM_LENGTH},}}")
-MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
+LETTERS = re.compile(r"[A-Za-z]+")
+DIGIT = re.compile(r"[0-9]")
+PART = re.compile(r"[^=/]+")
 #: Digests of the usual lengths (MD5, SHA-1, SHA-2) and universally unique identifiers.
 PUBLIC = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})"
@@ -64,15 +67,37 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[order]) for start, end, order in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
+def _is_random(string: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether ``string`` needs a token for every few characters."""
+    if not LETTERS.search(string) or PUBLIC.fullmatch(string):
+        return False
+    length, tokens = len(string), len(encoding.encode_ordinary(string))
+    if length >= CHARS_PER_TOKEN * tokens or DIGIT.search(string):
+        return length < CHARS_PER_TOKEN * tokens
+    # Short words joined by hyphens take many tokens as well, but each word is a single one.
+    broken = [(len(word), n) for word in LETTERS.findall(string) if (n := len(encoding.encode_ordinary(word))) > 1]
+    letters = sum(n for n, _ in broken)
+    return 2 * letters >= length and letters < CHARS_PER_TOKEN * sum(n for _, n in broken)
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
-    """Strings that need a token for every few characters."""
-    return [
-        (match.start(), match.end(), "random")
-        for match in CANDIDATE.finditer(text)
-        if MIXED.search(match[0])
-        and not PUBLIC.fullmatch(match[0])
-        and len(match[0]) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(match[0]))
-    ]
+    """Random strings: whole ones, or else runs of random parts."""
+    found = []
+    for match in CANDIDATE.finditer(text):
+        if _is_random(match[0], encoding):
+            found.append(match.span())
+            continue
+        runs = []
+        joined = False
+        for part in PART.finditer(text, *match.span()):
+            random = _is_random(part[0], encoding)
+            if random and joined:
+                runs[-1] = (runs[-1][0], part.end())
+            elif random:
+                runs.append(part.span())
+            joined = random
+        found += [(start, end) for start, end in runs if end - start >= RANDOM_LENGTH]
+    return [(start, end, "random") for start, end in found]
 
 
 def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
