@@ -129,7 +129,9 @@ def cells(classes: DataFrame) -> DataFrame:
 
 def _named(docs: DataFrame, id: str, text: str) -> Column:
     """What tells documents apart: id and text_key."""
-    return F.struct(docs[f"`{id}`"].alias("id"), F.xxhash64(docs[f"`{text}`"]).alias("text_key"))
+    named = F.struct(docs[f"`{id}`"].alias("id"), F.xxhash64(docs[f"`{text}`"]).alias("text_key"))
+    # Fields that may be NULL, as in the sketches: joins of equal types share one shuffle of the texts.
+    return named.cast(f"struct<id: {docs.schema[id].dataType.simpleString()}, text_key: bigint>")
 
 
 def grouped(docs: DataFrame, id: str, text: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
