@@ -38,8 +38,8 @@ from emporium.llm.tables import read_table, settled
 from emporium.llm.words import in_small_blocks
 
 END_MARK = 1
-#: Words whose ids a worker process remembers from task to task, and their longest length.
-KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
+#: Bytes of words and ids that a task remembers, what a word costs beside its letters and ids, and the longest word.
+KNOWN_BYTES, WORD_BYTES, KNOWN_CHARS = 24 << 20, 160, 64
 #: Letters that have one lower-case form and never combine, then punctuation other than the apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 BLOCK_PIECES = 50_000
@@ -178,6 +178,11 @@ class WordTokenizer:
         self.letters = Tokenizer(self.full.model)
         self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.free = KNOWN_BYTES
+
+    def forget(self) -> None:
+        self.known.clear()
+        self.free = KNOWN_BYTES
 
     def remembered(self, tokenizer: Tokenizer, word: str) -> bytes:
         ids = self.known.get(word)
@@ -188,8 +193,9 @@ class WordTokenizer:
 
     def remember(self, word: str, ids: bytes) -> None:
         if len(word) <= KNOWN_CHARS:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
+            self.free -= WORD_BYTES + len(word) + len(ids)
+            if self.free < 0:
+                self.forget()
             self.known[word] = ids
 
     def word(self, word: str) -> bytes:
@@ -233,6 +239,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFra
                 ],
                 ["id", "piece", "start", "length", "ids"],
             )
+        tokenizer.forget()  # an idle worker process holds no words
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary")
