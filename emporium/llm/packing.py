@@ -23,7 +23,7 @@ import bisect
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -171,10 +171,10 @@ class WordTokenizer:
     than the model itself; all other words take the full way.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_names: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_str(definition)
-        self.full.encode_special_tokens = True
+        self.full.encode_special_tokens = not special_names
         self.letters = Tokenizer(self.full.model)
         self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
@@ -214,21 +214,29 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+def _tokenizer(definition: str, special_names: bool) -> WordTokenizer:
+    return WordTokenizer(definition, special_names)
 
 
-def tokenized_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
-    """``docs`` (id, text) cut into pieces: id, piece, start, length, ids."""
+def tokenized_pieces(
+    docs: DataFrame, definition: str, starts_of: Callable[[int], Sequence[int]], special_names: bool = False
+) -> DataFrame:
+    """``docs`` (id, text) cut into pieces: id, piece, start, length, ids, tokens (of the whole document).
+
+    ``starts_of`` says where the pieces of a document of so many tokens begin.  With ``special_names`` the name of a
+    special token inside a text becomes that token, otherwise it is text like any other.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = _tokenizer(definition, special_names)
         for block in in_small_blocks(batches, "text"):
             rows, pieces = [], []
             for row, text in enumerate(block.column("text").to_pylist()):
                 ids = tokenizer.ids(text or "")
-                rows += [row] * len(starts := range(0, len(ids), capacity))
-                pieces += [(i, start, ids[start : start + capacity]) for i, start in enumerate(starts)]
+                starts = starts_of(len(ids))
+                rows += [row] * len(starts)
+                ends = [*starts[1:], len(ids)]
+                pieces += [(i, start, ids[start:end], len(ids)) for i, (start, end) in enumerate(zip(starts, ends))]
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("id").take(pa.array(rows, pa.int64())),
@@ -236,13 +244,14 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFra
                     pa.array([p[1] for p in pieces], pa.int64()),
                     pa.array([len(p[2]) for p in pieces], pa.int64()),
                     pa.array([p[2].tobytes() for p in pieces], pa.binary()),
+                    pa.array([p[3] for p in pieces], pa.int64()),
                 ],
-                ["id", "piece", "start", "length", "ids"],
+                ["id", "piece", "start", "length", "ids", "tokens"],
             )
         tokenizer.forget()  # an idle worker process holds no words
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary")
+    return docs.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary, tokens long")
 
 
 def numbered(pieces: DataFrame) -> DataFrame:
@@ -276,7 +285,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = 4096, keep_ids: bool = True
+    docs: DataFrame,
+    tokenizer_file: str,
+    id: str = "doc_id",
+    text: str = "text",
+    capacity: int = 4096,
+    keep_ids: bool = True,
+    special_names: bool = False,
 ) -> DataFrame:
     """One row per piece: ``id``, piece, start, length, ids_crc32, sequence_id, offset, and the token ids if wanted.
 
@@ -284,8 +299,9 @@ def pack_documents(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    pieces = tokenized_pieces(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), definition, capacity)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    pieces = tokenized_pieces(texts, definition, lambda tokens: range(0, tokens, capacity), special_names)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("tokens")
     packed = pack_pieces(settled(pieces if keep_ids else pieces.drop("ids")), capacity)
     return packed.select(
         F.col("id").alias(id), "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *(["ids"] if keep_ids else [])
@@ -295,4 +311,4 @@ def pack_documents(
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 4096 tokens."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, folder, "documents"), file, keep_ids=False)
+    return pack_documents(read_table(spark, folder, "documents"), file, keep_ids=False, special_names=True)
