@@ -23,6 +23,7 @@ import bisect
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -39,8 +40,10 @@ from emporium.llm.words import in_small_blocks
 
 END_MARK = 1
 #: Bytes of words and ids that a task remembers, what a word costs beside its letters and ids, and the longest word.
-KNOWN_BYTES, WORD_BYTES, KNOWN_CHARS = 24 << 20, 160, 64
-#: Letters that have one lower-case form and never combine, then punctuation other than the apostrophe.
+KNOWN_BYTES, WORD_BYTES, KNOWN_CHARS = 64 << 20, 160, 64
+#: The small ones of the letters that have one lower-case form and never combine.
+PLAIN_LETTERS = [chr(c) for c in (*range(ord("a"), ord("z") + 1), *range(0xDF, 0x100)) if chr(c) != "÷"]
+#: Such letters, then punctuation other than the apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 BLOCK_PIECES = 50_000
 
@@ -169,47 +172,56 @@ class WordTokenizer:
     a run of letters.  So the ids of a word, and of its letters, are the same wherever it stands and are remembered.
     Plain letters go to the model without the search for accents to combine and places to split, which takes longer
     than the model itself; all other words take the full way.
+
+    When half of the memory is full of new words, those not met since the last time this happened are forgotten.
     """
 
     def __init__(self, definition: str, special_names: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_str(definition)
         self.full.encode_special_tokens = not special_names
-        self.letters = Tokenizer(self.full.model)
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
-        self.free = KNOWN_BYTES
+        # The model reads the bytes of a letter as characters of their own.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in PLAIN_LETTERS}
+        self.model = self.full.model
+        self.forget()
 
     def forget(self) -> None:
-        self.known.clear()
-        self.free = KNOWN_BYTES
-
-    def remembered(self, tokenizer: Tokenizer, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            self.remember(word, ids)
-        return ids
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.free = KNOWN_BYTES // 2
 
-    def remember(self, word: str, ids: bytes) -> None:
+    def remember(self, word: str, ids: bytes) -> bytes:
         if len(word) <= KNOWN_CHARS:
             self.free -= WORD_BYTES + len(word) + len(ids)
             if self.free < 0:
-                self.forget()
+                self.known, self.older, self.free = {}, self.known, KNOWN_BYTES // 2
             self.known[word] = ids
+        return ids
+
+    def any_text(self, word: str) -> bytes:
+        return np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def plain(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(letters.translate(self.spelling))]).tobytes()
+
+    def recalled(self, find: Callable[[str], bytes], word: str) -> bytes:
+        return self.known.get(word) or self.remember(word, self.older.get(word) or find(word))
 
     def word(self, word: str) -> bytes:
+        if ids := self.older.get(word):
+            return self.remember(word, ids)
         if not (plain := PLAIN_WORD.fullmatch(word)):
-            return self.remembered(self.full, word)
+            return self.remember(word, self.any_text(word))
         letters, marks = plain.groups()
-        ids = self.remembered(self.letters, letters.lower()) + (self.remembered(self.full, marks) if marks else b"")
-        self.remember(word, ids)
+        ids = self.recalled(self.plain, letters.lower())
+        if marks or letters != letters.lower():
+            ids = self.remember(word, ids + (self.recalled(self.any_text, marks) if marks else b""))
         return ids
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of the whole text and its end mark."""
-        known = self.known
-        found = [known.get(word) or self.word(word) for word in text.replace("\n", " ").split(" ") if word]
+        found = [self.known.get(word) or self.word(word) for word in text.replace("\n", " ").split(" ") if word]
         return np.append(np.frombuffer(b"".join(found), "<u4"), np.array([END_MARK], "<u4"))
 
 
