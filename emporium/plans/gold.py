@@ -7,8 +7,7 @@
 * ``fact_sales``    -- one row per order line of a known order
 * ``fact_logistics``-- one row per order, with delivery status as of an instant
 
-Dimension keys are the natural ids.  Facts are partitioned by the month of
-the purchase date (``date_month``) by default, or by the day itself.
+Dimension keys are the natural ids.  Facts are partitioned by purchase date.
 """
 
 from __future__ import annotations
@@ -18,11 +17,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from emporium.functions import rules
 from emporium.operators.calendar import DEFAULT_END, DEFAULT_START, date_spine
-from emporium.operators.upsert import partitioned_upsert, read_table, replace, upsert, with_month_partition
 from emporium.plans.silver import SILVER_CTES, Silver
 from emporium.sources.lake import Lake, default_lake_root
 
@@ -191,67 +188,30 @@ FACTS = ("fact_sales", "fact_logistics")
 GOLD_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_seller", "fact_sales", "fact_logistics")
 
 
-def partition_column(grain: str) -> str:
-    if grain == "month":
-        return "date_month"
-    if grain == "day":
-        return "date_key"
-    raise ValueError(f"unknown partition grain {grain!r}")
-
-
-def write_gold(lake: Lake, name: str, df: DataFrame, grain: str = "month") -> bool:
-    """Write one gold table: the calendar is replaced whole, the rest upserted by key.
-
-    Facts are written partitioned by purchase month (or day).  Their upsert
-    rewrites only the partitions holding changed rows or the rows they
-    replace, so a row whose date changes leaves no copy in its old partition.
-    """
-    spark = lake.spark
-    path, staging = lake.path("gold", name), lake.staging_path("gold", name)
+def write_gold(lake: Lake, name: str, df: DataFrame, notes: dict[str, str] | None = None) -> int:
+    """Write one gold table: the calendar is replaced whole, the rest upserted by key; returns the rows changed."""
+    table = lake.table("gold", name)
     if name == "dim_date":
-        return replace(spark, df, path, staging)
-    if name in FACTS:
-        part = partition_column(grain)
-        if part == "date_month":
-            df = with_month_partition(df, "date_key")
-        return partitioned_upsert(spark, df, path, GOLD_KEYS[name], staging, part)
-    return upsert(spark, df, path, GOLD_KEYS[name], staging)
-
-
-def read_gold(lake: Lake, name: str, schema: StructType, grain: str = "month") -> DataFrame:
-    """A written gold table with its own columns (the partition helper dropped)."""
-    if name in FACTS and grain == "month":
-        full = StructType(schema.fields + [_month_field()])
-        return read_table(lake.spark, lake.path("gold", name), full).select(*schema.fieldNames())
-    return read_table(lake.spark, lake.path("gold", name), schema)
-
-
-def _month_field():
-    from pyspark.sql.types import DateType, StructField
-
-    return StructField("date_month", DateType(), True)
+        return table.replace(df, notes=notes)
+    return table.upsert(df, GOLD_KEYS[name], "date_key" if name in FACTS else None, notes)
 
 
 class StoredGold:
-    """Gold tables as written in a lake, with the month partition for pruning."""
-
-    def __init__(self, lake: Lake, schemas: dict[str, StructType], grain: str = "month"):
-        self.lake, self.schemas, self.grain = lake, schemas, grain
+    """Gold tables as written in a lake, as attributes."""
 
-    def table(self, name: str) -> DataFrame:
-        return read_gold(self.lake, name, self.schemas[name], self.grain)
+    def __init__(self, lake: Lake):
+        self.lake = lake
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in GOLD_TABLES:
-            return self.table(name)
+            return self.lake.table("gold", name).read()
         raise AttributeError(name)
 
 
 def _gold_job(spark: SparkSession, root: str, name: str, lake_root: str | None, as_of: str) -> DataFrame:
     lake = Lake(spark, lake_root or default_lake_root(spark, "gold"))
-    df = getattr(Gold.from_raw(spark, root, as_of=as_of), name)
-    write_gold(lake, name, df)
-    return read_gold(lake, name, df.schema)
+    write_gold(lake, name, getattr(Gold.from_raw(spark, root, as_of=as_of), name))
+    return getattr(StoredGold(lake), name)
 
 
 def dim_product_job(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:

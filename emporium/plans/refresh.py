@@ -1,7 +1,14 @@
 """Layer refreshes: silver from bronze, gold from silver, and the whole chain.
 
-Every refresh is idempotent: a rerun on the same input writes nothing.  A
-failure in one layer raises and stops the later layers.
+Every refresh is idempotent: a rerun on the same input writes nothing.  Each
+table switches to its new rows in one step, so a refresh that was killed is
+simply started again.  A failure in one layer raises and stops the later
+layers.
+
+A silver table notes the newest drop it took in, and a gold table the
+versions of the silver tables it was built from, together with the data.  The
+incremental refreshes start from these notes, so nothing is skipped or
+applied twice wherever the last run stopped.
 """
 
 from __future__ import annotations
@@ -12,26 +19,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from emporium.entities import SILVER_ENTITIES
 from emporium.operators.calendar import DEFAULT_END, DEFAULT_START
-from emporium.plans.gold import DEFAULT_AS_OF, GOLD_TABLES, Gold, read_gold, write_gold
+from emporium.plans import gold as gold_plans
+from emporium.plans.gold import DEFAULT_AS_OF, GOLD_TABLES, Gold, StoredGold, write_gold
 from emporium.plans.reports import REPORTS, run_reports
-from emporium.plans.silver import (
-    SILVER_BUCKETS,
-    TABLE_NAMES,
-    TRANSFORMS,
-    Silver,
-    StoredSilver,
-    read_silver,
-    write_silver,
-)
+from emporium.plans.silver import TABLE_NAMES, Silver, StoredSilver, write_silver
+from emporium.sources.catalog import name_tables
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
-APPLIED_SCHEMA = StructType([StructField("entity", StringType()), StructField("run_date", StringType())])
+
+#: The silver tables that each gold table is built from.
+GOLD_SOURCES = {
+    "dim_date": (),
+    "dim_product": ("products",),
+    "dim_customer": ("customers", "geolocation"),
+    "dim_seller": ("sellers", "geolocation"),
+    "fact_sales": ("order_items", "orders"),
+    "fact_logistics": ("orders",),
+}
 
 
 def _counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
@@ -45,48 +54,18 @@ def _counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def silver_refresh(
-    spark: SparkSession,
-    lake: Lake,
-    bronze,
-    entities: Sequence[str] = SILVER_ENTITIES,
-    buckets: int = SILVER_BUCKETS,
+    spark: SparkSession, lake: Lake, bronze, entities: Sequence[str] = SILVER_ENTITIES
 ) -> dict[str, DataFrame]:
     """Upsert every silver table from ``bronze``; entities without bronze are skipped.
 
-    ``buckets`` is the number of key buckets a table is partitioned into; keep
-    it fixed for the life of a table.  Returns the written tables as read
-    back, by silver table name.
+    Returns the tables of these entities as read back, by silver table name.
     """
-    out = {}
     for entity in entities:
         raw = bronze.entity(entity)
-        if raw is None:
-            continue
-        df = TRANSFORMS[entity](raw)
-        write_silver(lake, entity, df, buckets)
-        out[TABLE_NAMES[entity]] = read_silver(lake, entity, df.schema)
-    return out
-
-
-def _applied(spark: SparkSession, lake: Lake) -> DataFrame:
-    if lake.exists("meta", "silver_applied"):
-        return lake.read("meta", "silver_applied", APPLIED_SCHEMA)
-    return spark.createDataFrame([], APPLIED_SCHEMA)
-
-
-def record_applied(lake: Lake, bronze, entities: Sequence[str]) -> None:
-    """Remember which drops of each entity silver has taken in."""
-    spark = lake.spark
-    known = _applied(spark, lake)
-    frames = []
-    for e in entities:
-        raw = bronze.entity(e)
         if raw is not None:
-            frames.append(raw.select(F.lit(e).alias("entity"), "run_date").distinct())
-    if not frames:
-        return
-    new = reduce(lambda a, b: a.unionByName(b), frames).join(known, ["entity", "run_date"], "left_anti")
-    new.write.mode("append").parquet(lake.path("meta", "silver_applied"))
+            write_silver(lake, entity, raw)
+    stored = StoredSilver(lake)
+    return {TABLE_NAMES[e]: stored.table(e) for e in entities if TABLE_NAMES[e] in stored.versions}
 
 
 class _NewerDrops:
@@ -103,7 +82,9 @@ class _NewerDrops:
         return raw if last is None else raw.where(F.col("run_date") > F.lit(last))
 
 
-class _UpTo:
+class DropsUntil:
+    """Bronze as it was after the drop ``until``."""
+
     def __init__(self, bronze, until: str):
         self.bronze, self.until = bronze, until
 
@@ -115,15 +96,17 @@ class _UpTo:
 def silver_incremental_refresh(
     spark: SparkSession, lake: Lake, bronze, entities: Sequence[str] = SILVER_ENTITIES
 ) -> dict[str, DataFrame]:
-    """Upsert only the drops newer than those already applied, then record them."""
-    newest = {
-        r["entity"]: r["run_date"]
-        for r in _applied(spark, lake).groupBy("entity").agg(F.max("run_date").alias("run_date")).collect()
-    }
-    newer = _NewerDrops(bronze, newest)
-    out = silver_refresh(spark, lake, newer, entities)
-    record_applied(lake, newer, entities)
-    return out
+    """Upsert only the drops newer than those that each table already took in."""
+    newest = {e: v.notes["newest_drop"] for e in entities if (v := StoredSilver(lake).versions.get(TABLE_NAMES[e]))}
+    return silver_refresh(spark, lake, _NewerDrops(bronze, newest), entities)
+
+
+def _built_from(name: str, silver: Silver, as_of: str | _dt.datetime) -> dict[str, str]:
+    """What a gold table notes about its origin; empty for silver that isn't stored."""
+    if not isinstance(silver, StoredSilver):
+        return {}
+    notes = {source: str(silver.versions[source].number) for source in GOLD_SOURCES[name]}
+    return notes | ({"as_of": str(as_of)} if name == "fact_logistics" else {})
 
 
 def gold_refresh(
@@ -132,23 +115,65 @@ def gold_refresh(
     silver: Silver,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     calendar: tuple[str, str] = (DEFAULT_START, DEFAULT_END),
-    grain: str = "month",
 ) -> dict[str, DataFrame]:
-    """Replace the calendar, upsert the dimensions and facts, register the
-    tables as ``gold_<name>`` views and return them as read back."""
+    """Replace the calendar, upsert the dimensions and facts, and return the tables as read back."""
     gold = Gold(silver, spark, as_of=as_of, calendar=calendar)
-    out = {}
     for name in GOLD_TABLES:
-        df = getattr(gold, name)
-        write_gold(lake, name, df, grain)
-        stored = read_gold(lake, name, df.schema, grain)
-        stored.createOrReplaceTempView(f"gold_{name}")
-        out[name] = stored
-    return out
-
-
-def silver_schemas(silver: Silver, entities: Sequence[str]) -> dict[str, StructType]:
-    return {TABLE_NAMES[e]: silver.table(e).schema for e in entities if silver.table(e) is not None}
+        write_gold(lake, name, getattr(gold, name), _built_from(name, silver, as_of))
+    stored = StoredGold(lake)
+    return {name: getattr(stored, name) for name in GOLD_TABLES}
+
+
+def _changed_gold(lake: Lake, silver: StoredSilver, name: str, since: dict[str, str], as_of: str | _dt.datetime) -> DataFrame:
+    """The rows of a gold table that a change in silver since the noted versions can have touched."""
+
+    def changed(table: str) -> DataFrame:
+        return lake.table("silver", table).changes_since(int(since[table]))
+
+    def living_at_changed_prefixes(people: DataFrame, table: str, key: str, prefix: str) -> DataFrame:
+        ids = changed(table).select(key)
+        moved = changed("geolocation").select(F.col("geolocation_zip_code_prefix").alias(prefix))
+        ids = ids.union(people.join(moved, prefix, "left_semi").select(key)).distinct()
+        return people.join(ids, key, "left_semi")
+
+    if name == "dim_product":
+        return gold_plans.dim_product(changed("products"))
+    if name == "dim_customer":
+        people = living_at_changed_prefixes(silver.customers, "customers", "customer_id", "customer_zip_code_prefix")
+        return gold_plans.dim_customer(people, silver.geolocation)
+    if name == "dim_seller":
+        people = living_at_changed_prefixes(silver.sellers, "sellers", "seller_id", "seller_zip_code_prefix")
+        return gold_plans.dim_seller(people, silver.geolocation)
+    if name == "fact_sales":
+        # A line changes with its order, and appears with whichever of the two lands last.
+        touched = changed("orders").select("order_id").union(changed("order_items").select("order_id")).distinct()
+        return gold_plans.fact_sales(
+            silver.order_items.join(touched, "order_id", "left_semi"), silver.orders.join(touched, "order_id", "left_semi")
+        )
+    return gold_plans.fact_logistics(changed("orders"), as_of)
+
+
+def gold_incremental_refresh(
+    spark: SparkSession, lake: Lake, as_of: str | _dt.datetime = DEFAULT_AS_OF
+) -> dict[str, int]:
+    """Carry into gold only what changed in silver since gold was last built; returns the changed rows per table.
+
+    The result equals :func:`gold_refresh` over the same silver tables.  A table that was never built from stored
+    silver, or for another instant, is refreshed whole.
+    """
+    silver = StoredSilver(lake)
+    gold = Gold(silver, spark, as_of=as_of)
+    changed = {}
+    for name in GOLD_TABLES:
+        version = lake.table("gold", name).version()
+        notes = _built_from(name, silver, as_of)
+        if version and version.notes == notes:
+            changed[name] = 0
+            continue
+        known = version is not None and set(version.notes) == set(notes) and version.notes.get("as_of") == notes.get("as_of")
+        rows = _changed_gold(lake, silver, name, version.notes, as_of) if known and GOLD_SOURCES[name] else getattr(gold, name)
+        changed[name] = write_gold(lake, name, rows, notes)
+    return changed
 
 
 def silver_refresh_job(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
@@ -157,6 +182,18 @@ def silver_refresh_job(spark: SparkSession, root: str, lake_root: str | None = N
     return _counts(spark, silver_refresh(spark, lake, RawTables(spark, root)))
 
 
+def lake_counts(lake: Lake) -> DataFrame:
+    """The rows of every silver and gold table: layer, table_name, row_count."""
+    silver = StoredSilver(lake)
+    tables = [("silver", name, lake.table("silver", name).read(version)) for name, version in silver.versions.items()]
+    tables += [("gold", name, lake.table("gold", name).read()) for name in GOLD_TABLES]
+    counts = [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for layer, name, df in tables
+    ]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
 def silver_incremental_refresh_job(
     spark: SparkSession, root: str, cutoff: str = "2018-01-01", lake_root: str | None = None
 ) -> DataFrame:
@@ -164,9 +201,7 @@ def silver_incremental_refresh_job(
     later drops; return the row counts of the final tables."""
     lake = Lake(spark, lake_root or default_lake_root(spark, "silver"))
     raw = RawTables(spark, root)
-    first = _UpTo(raw, cutoff)
-    silver_refresh(spark, lake, first)
-    record_applied(lake, first, SILVER_ENTITIES)
+    silver_refresh(spark, lake, DropsUntil(raw, cutoff))
     return _counts(spark, silver_incremental_refresh(spark, lake, raw))
 
 
@@ -175,11 +210,43 @@ def gold_refresh_job(
 ) -> DataFrame:
     """Write silver from the raw tables, then refresh gold; return gold row counts."""
     lake = Lake(spark, lake_root or default_lake_root(spark, "gold"))
+    silver_refresh(spark, lake, RawTables(spark, root))
+    return _counts(spark, gold_refresh(spark, lake, StoredSilver(lake), as_of=as_of))
+
+
+def gold_incremental_refresh_job(
+    spark: SparkSession, root: str, cutoff: str = "2018-01-01", lake_root: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build silver and gold from the drops up to ``cutoff``, then carry only the later drops' changes into both.
+
+    Returns the row count of every gold table and how many of its rows changed.
+    """
+    lake = Lake(spark, lake_root or default_lake_root(spark, "gold"))
     raw = RawTables(spark, root)
-    silver_refresh(spark, lake, raw)
-    live = Silver(raw)
-    stored = StoredSilver(lake, silver_schemas(live, SILVER_ENTITIES))
-    return _counts(spark, gold_refresh(spark, lake, stored, as_of=as_of))
+    silver_refresh(spark, lake, DropsUntil(raw, cutoff))
+    gold_refresh(spark, lake, StoredSilver(lake), as_of=as_of)
+    silver_incremental_refresh(spark, lake, raw)
+    changed = gold_incremental_refresh(spark, lake, as_of)
+    counts = _counts(spark, {name: lake.table("gold", name).read() for name in GOLD_TABLES})
+    rows = F.create_map(*[F.lit(x) for item in changed.items() for x in item])
+    return counts.withColumn("changed_rows", rows[F.col("table_name")].cast("bigint"))
+
+
+def lakehouse_catalog_job(
+    spark: SparkSession, root: str, lake_root: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Refresh silver and gold, then count every table by name in a session that knows only the lake's folder."""
+    lake_root = lake_root or default_lake_root(spark, "catalog")
+    lake = Lake(spark, lake_root)
+    silver_refresh(spark, lake, RawTables(spark, root))
+    gold_refresh(spark, lake, StoredSilver(lake), as_of=as_of)
+    later = spark.newSession()
+    later.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    counts = [
+        f"SELECT '{database}' AS database_name, '{table}' AS table_name, count(*) AS row_count FROM {database}.{table}"
+        for database, table in name_tables(later, lake_root)
+    ]
+    return later.sql(" UNION ALL ".join(counts))
 
 
 class _GoldWithOrders:
@@ -204,9 +271,8 @@ def lakehouse_refresh(
 
     ingest(spark, landing_root, lake, run_dates_of(spark, landing_root), source_root)
     bronze = BronzeStore(lake)
-    silver_tables = silver_refresh(spark, lake, bronze)
-    schemas = {name: df.schema for name, df in silver_tables.items()}
-    stored_silver = StoredSilver(lake, schemas)
+    silver_refresh(spark, lake, bronze)
+    stored_silver = StoredSilver(lake)
     gold = gold_refresh(spark, lake, stored_silver, as_of=as_of)
     reports = run_reports(_GoldWithOrders(gold, stored_silver.orders))
     rows = [

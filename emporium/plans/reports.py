@@ -40,9 +40,6 @@ def delivery_sla(fact_logistics: DataFrame, since: str = DELIVERY_SLA_SINCE) ->
     """Orders and mean positive delay (half up, one decimal) per delivery
     status and speed class, for purchases on or after ``since``."""
     f = fact_logistics.where(F.col("date_key") >= F.lit(since).cast("date"))
-    if "date_month" in fact_logistics.columns:
-        # lets a month-partitioned table skip whole folders
-        f = f.where(F.col("date_month") >= F.trunc(F.lit(since).cast("date"), "month"))
     late = F.when(F.col("delay_days") > 0, F.col("delay_days"))
     agg = f.groupBy("delivery_status_detail", "speed_class").agg(
         F.count("*").alias("order_count"),
@@ -126,6 +123,16 @@ def weekend_premium(
     )
 
 
+class NamedGold:
+    """The gold tables and silver orders under their names in the session's catalog, as attributes."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self.spark.table(f"silver.{name}" if name == "orders" else f"gold.{name}")
+
+
 def monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue report over the star schema built from raw tables."""
     g = Gold.from_raw(spark, root)

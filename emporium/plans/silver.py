@@ -4,7 +4,8 @@ Each transform takes the bronze rows of one entity (all of its history),
 keeps the newest version of every key (see
 :mod:`emporium.operators.versions`) and types the text with the strict
 parsers of :mod:`emporium.functions.parsing`.  Typing after choosing the
-version means the tie-break compares the raw text.
+version means the tie-break compares the raw text.  Each row also names the
+month it landed in, which partitions the stored tables.
 
 :class:`Silver` builds all tables lazily from any bronze source; the
 ``*_job`` functions write them with a keyed upsert and return what was
@@ -17,7 +18,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from emporium.entities import ENTITIES, SILVER_ENTITIES
 from emporium.functions import rules
@@ -28,10 +28,10 @@ from emporium.functions.parsing import (
     parse_time,
     parse_time_date,
 )
-from emporium.operators.upsert import bucketed_upsert, read_table
 from emporium.operators.versions import first_by_ordering, newest_version
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
+from emporium.sources.tables import LANDED, landed_month
 
 
 def _newest(bronze: DataFrame, entity: str) -> DataFrame:
@@ -63,6 +63,7 @@ def orders(bronze: DataFrame) -> DataFrame:
             parse_time("order_delivered_customer_date"), parse_time("order_estimated_delivery_date")
         ).alias("is_on_time_delivery"),
         purchase_date.alias("order_purchase_date"),
+        landed_month(),
     )
 
 
@@ -77,6 +78,7 @@ def order_items(bronze: DataFrame) -> DataFrame:
         parse_time("shipping_limit_date").alias("shipping_limit_ts"),
         parse_money("price").alias("price"),
         parse_money("freight_value").alias("freight_value"),
+        landed_month(),
     )
 
 
@@ -91,6 +93,7 @@ def order_payments(bronze: DataFrame) -> DataFrame:
         installments.alias("payment_installments"),
         parse_money("payment_value").alias("payment_value"),
         rules.is_installment(installments).alias("is_installment"),
+        landed_month(),
     )
 
 
@@ -108,6 +111,7 @@ def order_reviews(bronze: DataFrame) -> DataFrame:
         parse_time("review_answer_timestamp").alias("answered_at"),
         rules.sentiment(score).alias("sentiment"),
         rules.has_comment("review_comment_message").alias("has_comment"),
+        landed_month(),
     )
 
 
@@ -130,6 +134,7 @@ def products(bronze: DataFrame) -> DataFrame:
         width.alias("width_cm"),
         rules.volume_cm3(length, height, width).alias("volume_cm3"),
         rules.weight_class(weight).alias("weight_class"),
+        landed_month(),
     )
 
 
@@ -157,24 +162,24 @@ def geolocation(bronze: DataFrame) -> DataFrame:
         F.col("state").asc_nulls_first(),
     ]
     return first_by_ordering(g, ["geolocation_zip_code_prefix"], ordering).select(
-        "geolocation_zip_code_prefix", "lat", "lng", "city", "state"
+        "geolocation_zip_code_prefix", "lat", "lng", "city", "state", landed_month()
     )
 
 
 def customers(bronze: DataFrame) -> DataFrame:
     """The newest version of each customer, every column passed through."""
-    return _newest(bronze, "customers").select(*bronze.columns)
+    return _newest(bronze, "customers").select(*bronze.columns, landed_month())
 
 
 def sellers(bronze: DataFrame) -> DataFrame:
     """The newest version of each seller, every column passed through."""
-    return _newest(bronze, "sellers").select(*bronze.columns)
+    return _newest(bronze, "sellers").select(*bronze.columns, landed_month())
 
 
 def category_names(bronze: DataFrame) -> DataFrame:
     """One English name per Portuguese category name."""
     return _newest(bronze, "product_category_name_translation").select(
-        "product_category_name", "product_category_name_english"
+        "product_category_name", "product_category_name_english", landed_month()
     )
 
 
@@ -215,7 +220,7 @@ class Silver:
 
     def table(self, entity: str) -> DataFrame | None:
         raw = self.bronze.entity(entity)
-        return None if raw is None else TRANSFORMS[entity](raw)
+        return None if raw is None else TRANSFORMS[entity](raw).drop(LANDED)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -255,49 +260,36 @@ class Silver:
 
 
 class StoredSilver(Silver):
-    """Silver tables as written in a lake."""
+    """Silver tables as written in a lake, all as of the moment this object was made."""
 
-    def __init__(self, lake: Lake, schemas: dict[str, StructType]):
+    def __init__(self, lake: Lake):
         self.lake = lake
-        self.schemas = schemas
+        found = {name: lake.table("silver", name).version() for name in TABLE_NAMES.values()}
+        self.versions = {name: version for name, version in found.items() if version}
 
     def table(self, entity: str) -> DataFrame | None:
         name = TABLE_NAMES[entity]
-        if not self.lake.exists("silver", name):
+        if name not in self.versions:
             return None
-        schema = self.schemas.get(name)
-        if schema is None:
-            return self.lake.read("silver", name)
-        return read_table(self.lake.spark, self.lake.path("silver", name), schema)
-
-
-# Silver tables are partitioned by a hash bucket of their key, so an upsert
-# rewrites only the buckets its keys fall in; size it to the table.
-SILVER_BUCKETS = 16
-
-
-def write_silver(lake: Lake, entity: str, df: DataFrame, buckets: int = SILVER_BUCKETS) -> bool:
-    """Upsert one silver table by its keys; returns whether anything was written."""
-    name = TABLE_NAMES[entity]
-    return bucketed_upsert(
-        lake.spark,
-        df,
-        lake.path("silver", name),
-        silver_keys(entity),
-        lake.staging_path("silver", name),
-        buckets,
-    )
+        return self.lake.table("silver", name).read(self.versions[name]).drop(LANDED)
+
 
+def write_silver(lake: Lake, entity: str, bronze: DataFrame) -> int:
+    """Upsert the newest versions among ``bronze`` into a silver table; returns how many rows changed.
 
-def read_silver(lake: Lake, entity: str, schema: StructType) -> DataFrame:
-    return read_table(lake.spark, lake.path("silver", TABLE_NAMES[entity]), schema)
+    The newest drop taken in is noted with the table.
+    """
+    newest_drop = bronze.agg(F.max("run_date")).first()[0]
+    table = lake.table("silver", TABLE_NAMES[entity])
+    if newest_drop is None and table.version():
+        return 0
+    return table.upsert(TRANSFORMS[entity](bronze), silver_keys(entity), LANDED, {"newest_drop": newest_drop or ""})
 
 
 def _silver_job(spark: SparkSession, root: str, entity: str, lake_root: str | None) -> DataFrame:
     lake = Lake(spark, lake_root or default_lake_root(spark, "silver"))
-    df = Silver.from_raw(spark, root).table(entity)
-    write_silver(lake, entity, df)
-    return read_silver(lake, entity, df.schema)
+    write_silver(lake, entity, RawTables(spark, root).entity(entity))
+    return StoredSilver(lake).table(entity)
 
 
 def silver_orders_job(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:

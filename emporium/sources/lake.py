@@ -1,7 +1,7 @@
-"""Layout of the lake: one folder per layer, one Parquet table per folder.
+"""Layout of the lake: one folder per layer, one table per folder.
 
-Tables are addressed by path so the lake works without a metastore.  Gold
-and silver tables can be registered as temporary views for SQL reports.
+Tables are addressed by path, so the lake works without a metastore; see
+:mod:`emporium.sources.catalog` for tables by name.
 The lake root is an argument; :func:`default_lake_root` derives a fresh one
 from the cluster's shared checkpoint folder (``spark.checkpoint.dir``) when
 a job is run without one.
@@ -14,24 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system and path object for ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, p = hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+from emporium.sources.files import path_exists
+from emporium.sources.tables import StoredTable
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +39,11 @@ def default_lake_root(spark: SparkSession, label: str = "lake") -> str:
 
 
 class Lake:
-    """Path-addressed Parquet tables under ``root/<layer>/<table>``."""
+    """Tables under ``root/<layer>/<table>``.
+
+    Silver, gold and stream state are :class:`StoredTable`; bronze and the
+    manifest are plain Parquet folders that are only ever appended to.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,20 +52,15 @@ class Lake:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def table(self, layer: str, table: str) -> StoredTable:
+        return StoredTable(self.spark, self.path(layer, table))
+
     def exists(self, layer: str, table: str) -> bool:
         return path_exists(self.spark, self.path(layer, table))
 
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
+        """An appended table."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(layer, table))
-
-    def staging_path(self, layer: str, table: str) -> str:
-        return f"{self.root}/_staging/{layer}-{table}-{uuid.uuid4().hex[:12]}"
-
-    def register_views(self, layer: str, tables: dict[str, StructType | None]) -> None:
-        """Register each existing table as a temporary view ``<layer>_<table>``."""
-        for name, schema in tables.items():
-            if self.exists(layer, name):
-                self.read(layer, name, schema).createOrReplaceTempView(f"{layer}_{name}")

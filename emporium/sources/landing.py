@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.entities import ENTITIES, LINEAGE_COLUMNS
-from emporium.sources.lake import hadoop_path
+from emporium.sources.files import hadoop_path
 
 FILE_PATTERN = r"^(.*)_[0-9]+\.csv$"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.entities import ENTITIES
-from emporium.sources.lake import path_exists
+from emporium.sources.files import path_exists
 
 
 class RawTables:

@@ -27,10 +27,10 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from emporium.entities import ORDERS
 from emporium.functions.parsing import parse_time_date
-from emporium.operators.upsert import BUCKET_COLUMN, bucketed_upsert, key_bucket, read_table
 from emporium.operators.versions import newest_version, oldest_version
 from emporium.plans import silver
-from emporium.sources.lake import Lake, path_exists
+from emporium.sources.lake import Lake
+from emporium.sources.tables import LANDED, landed_month, same_keys
 
 # Older files than this, compared with the newest one seen, are skipped; late drops must not be.
 MAX_FILE_AGE = "36500d"
@@ -54,33 +54,22 @@ def read_order_versions(spark: SparkSession, source_dir: str, files_per_batch: i
 
 
 def _merge_versions(lake: Lake, table: str, batch: DataFrame, pick) -> DataFrame:
-    """Winners among the batch's versions and the stored ones of the same keys."""
-    spark = lake.spark
-    path = lake.path("stream", table)
+    """Keep in a table of the stream's state, per order, the version that ``pick`` chooses; returns those of the batch."""
+    state = lake.table("stream", table)
     mine = pick(batch, ["order_id"])
-    if not path_exists(spark, path):
-        return mine
-    # only the buckets of this batch's keys need reading
-    buckets = sorted(r[0] for r in mine.select(key_bucket(["order_id"], silver.SILVER_BUCKETS)).distinct().collect())
-    stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(buckets)).select(*mine.columns)
-    touched = stored.join(mine.select("order_id"), stored["order_id"].eqNullSafe(mine["order_id"]), "left_semi")
-    return pick(touched.unionByName(mine), ["order_id"])
+    if state.version():
+        stored = state.read().select(*batch.columns)
+        known = stored.join(mine.select("order_id"), same_keys(stored, mine, ["order_id"]), "left_semi")
+        mine = pick(known.unionByName(mine), ["order_id"])
+    mine = mine.checkpoint()
+    state.upsert(mine.select("*", landed_month()), ["order_id"], LANDED)
+    return mine
 
 
 def upsert_order_batch(lake: Lake, batch: DataFrame) -> None:
     """Apply one batch of order versions to silver orders."""
-    spark = lake.spark
     winners = _merge_versions(lake, "order_versions", batch, newest_version)
-    winners = winners.checkpoint()
-    bucketed_upsert(
-        spark, winners, lake.path("stream", "order_versions"), ["order_id"], lake.staging_path("stream", "versions"),
-        silver.SILVER_BUCKETS,
-    )
-    typed = silver.orders(winners)
-    bucketed_upsert(
-        spark, typed, lake.path("silver", "orders"), ["order_id"], lake.staging_path("silver", "orders"),
-        silver.SILVER_BUCKETS,
-    )
+    lake.table("silver", "orders").upsert(silver.orders(winners), ["order_id"], LANDED)
 
 
 def start_orders_upsert(
@@ -103,19 +92,12 @@ def start_orders_upsert(
 
 def streamed_silver_orders(lake: Lake) -> DataFrame:
     """Silver orders as kept by the stream."""
-    spark = lake.spark
-    schema = silver.orders(spark.createDataFrame([], ORDER_VERSION_SCHEMA)).schema
-    return read_table(spark, lake.path("silver", "orders"), schema)
+    return lake.table("silver", "orders").read().drop(LANDED)
 
 
 def record_first_landings(lake: Lake, batch: DataFrame) -> None:
     """Apply one batch to the table of first landed versions per order."""
-    spark = lake.spark
-    first = _merge_versions(lake, "first_landings", batch, oldest_version).checkpoint()
-    bucketed_upsert(
-        spark, first, lake.path("stream", "first_landings"), ["order_id"], lake.staging_path("stream", "first"),
-        silver.SILVER_BUCKETS,
-    )
+    _merge_versions(lake, "first_landings", batch, oldest_version)
 
 
 def start_first_landings(
@@ -138,8 +120,7 @@ def start_first_landings(
 
 def daily_orders(lake: Lake) -> DataFrame:
     """Orders per purchase day, each on the date of its first landed version."""
-    spark = lake.spark
-    first = read_table(spark, lake.path("stream", "first_landings"), ORDER_VERSION_SCHEMA)
+    first = lake.table("stream", "first_landings").read()
     return first.groupBy(parse_time_date("order_purchase_timestamp").alias("purchase_date")).agg(
         F.count("*").alias("orders")
     )

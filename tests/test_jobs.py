@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import customers, delivery, geography, layout, refresh, reports, sales, silver
 from emporium.plans.gold import Gold
+from emporium.sources.catalog import name_tables
 from emporium.sources.lake import Lake
 from emporium.sources.raw import RawTables
 
@@ -100,33 +101,45 @@ def test_region_kmeans_is_a_fixed_point(spark, root):
         assert own <= min((x - a) ** 2 + (y - b) ** 2 for a, b in centers.values()) + 1e-9
 
 
-def _table_rows(lake, name, schema):
-    return sorted(map(str, silver.read_silver(lake, name, schema).collect()))
+def _same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_incremental_silver_equals_full_refresh(spark, root, tmp_path):
-    full = Lake(spark, str(tmp_path / "full"))
-    refresh.silver_refresh(spark, full, RawTables(spark, root))
-    inc_root = str(tmp_path / "inc")
-    refresh.silver_incremental_refresh_job(spark, root, cutoff="2017-09-01", lake_root=inc_root)
-    inc = Lake(spark, inc_root)
-    s = silver.Silver.from_raw(spark, root)
-    for entity in ("orders", "order_items", "geolocation", "customers"):
-        schema = s.table(entity).schema
-        assert _table_rows(full, entity, schema) == _table_rows(inc, entity, schema), entity
-    before = sorted(os.listdir(inc_root + "/silver/orders"))
-    refresh.silver_incremental_refresh(spark, inc, RawTables(spark, root))
-    assert sorted(os.listdir(inc_root + "/silver/orders")) == before
+def _versions(lake):
+    return {(layer, t): lake.table(layer, t).version().number for layer in ("silver", "gold") for t in os.listdir(f"{lake.root}/{layer}")}
+
+
+@pytest.mark.parametrize("cutoff", ["2017-09-01", "2018-06-30"])
+def test_incremental_refreshes_equal_full_ones(spark, root, tmp_path, cutoff):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    counts = refresh.gold_incremental_refresh_job(spark, root, cutoff, lake.root).collect()
+    gold = Gold.from_raw(spark, root)
+    stored = silver.StoredSilver(lake)
+    for entity in silver.SILVER_ENTITIES:
+        assert _same_rows(stored.table(entity), gold.silver.table(entity)), entity
+    for row in counts:
+        table = getattr(gold, row["table_name"])
+        assert _same_rows(lake.table("gold", row["table_name"]).read(), table), row["table_name"]
+        assert row["row_count"] == table.count()
+    # changed_rows against the gold tables of both moments
+    early = Gold(silver.Silver(refresh.DropsUntil(RawTables(spark, root), cutoff)), spark)
+    for row in counts:
+        now, then = getattr(gold, row["table_name"]), getattr(early, row["table_name"])
+        assert row["changed_rows"] == now.exceptAll(then).count(), row["table_name"]
+    before = _versions(lake)
+    refresh.silver_incremental_refresh(spark, lake, RawTables(spark, root))
+    assert set(refresh.gold_incremental_refresh(spark, lake).values()) == {0}
+    assert _versions(lake) == before
 
 
 def test_gold_refresh_rerun_writes_nothing(spark, root, tmp_path):
     lake_root = str(tmp_path / "lake")
     first = {r["table_name"]: r["row_count"] for r in refresh.gold_refresh_job(spark, root, lake_root).collect()}
     assert first["dim_date"] == 3653
-    stamp = {t: sorted(os.listdir(f"{lake_root}/gold/{t}")) for t in first}
+    before = _versions(Lake(spark, lake_root))
     second = {r["table_name"]: r["row_count"] for r in refresh.gold_refresh_job(spark, root, lake_root).collect()}
     assert first == second
-    assert stamp == {t: sorted(os.listdir(f"{lake_root}/gold/{t}")) for t in first}
+    assert before == _versions(Lake(spark, lake_root))
 
 
 def test_zorder_keeps_rows_and_narrows_ranges(spark, root, tmp_path):
@@ -139,15 +152,35 @@ def test_zorder_keeps_rows_and_narrows_ranges(spark, root, tmp_path):
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_later_session_finds_the_tables_by_name(spark, root, tmp_path):
+    lake_root = str(tmp_path / "lake")
+    counts = {(r["database_name"], r["table_name"]): r["row_count"] for r in refresh.lakehouse_catalog_job(spark, root, lake_root).collect()}
+    gold = Gold.from_raw(spark, root)
+    assert len(counts) == 14 and counts["gold", "fact_sales"] == gold.fact_sales.count()
+    named = reports.NamedGold(spark)
+    gold.orders = gold.silver.orders
+    expected = reports.run_reports(gold)
+    for name, report in reports.run_reports(named).items():
+        assert report.collect() == expected[name].collect(), name
+    plan = reports.delivery_sla(named.fact_logistics)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(date_key#\d+\), \(date_key#\d+ >= 2017-01-01\)\]", plan)
+    # A refresh adds no name, and the old ones show its rows.
+    lake = Lake(spark, lake_root)
+    product = lake.table("gold", "dim_product").read().limit(1).withColumn("product_key", F.lit("made-up"))
+    lake.table("gold", "dim_product").upsert(product, ["product_key"])
+    assert len(name_tables(spark, lake_root)) == 14
+    assert spark.sql("SELECT * FROM gold.dim_product WHERE product_key = 'made-up'").count() == 1
+    assert sorted(t.name for t in spark.catalog.listTables("gold")) == sorted(t for d, t in counts if d == "gold")
+
+
 def test_plans_push_filters_and_avoid_python(spark, root, tmp_path):
     lake_root = str(tmp_path / "lake")
     refresh.gold_refresh_job(spark, root, lake_root)
     lake = Lake(spark, lake_root)
-    sla = reports.delivery_sla(lake.read("gold", "fact_logistics"))
+    sla = reports.delivery_sla(lake.table("gold", "fact_logistics").read())
     plan = sla._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[isnotnull\(date_month#\d+\), \(date_month#\d+ >= 2017-01-01\)\]", plan)
-    assert re.search(r"PushedFilters: \[IsNotNull\(date_key\), GreaterThanOrEqual\(date_key,2017-01-01\)\]", plan)
-    assert "ReadSchema: struct<date_key:date,delay_days:int,delivery_status_detail:string,speed_class:string>" in plan
+    assert re.search(r"PartitionFilters: \[isnotnull\(date_key#\d+\), \(date_key#\d+ >= 2017-01-01\)\]", plan)
+    assert "ReadSchema: struct<delay_days:int,delivery_status_detail:string,speed_class:string>" in plan
     top = reports.top_categories_job(spark, root)
     text = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in text
