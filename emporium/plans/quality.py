@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emporium.entities import BY_RAW_TABLE, ENTITIES, LINEAGE_COLUMNS
 from emporium.functions.parsing import is_unparsable, parse_time_date
 from emporium.operators.versions import oldest_version
-from emporium.plans.silver import SILVER_CTES, Silver, _coord_sql, _int_sql, _money_sql, _ts_sql
+from emporium.plans.silver import SILVER_CTES, Silver, _coord_sql, _int_sql, money_sql, time_sql
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
 
@@ -335,7 +335,7 @@ FROM (SELECT {_key_list(t)}, count(DISTINCT c) AS v,
     for t in RAW_TABLES
 )
 
-_SQL_CHECK = {"time": _ts_sql, "integer": _int_sql, "money": _money_sql, "coordinate": _coord_sql}
+_SQL_CHECK = {"time": time_sql, "integer": _int_sql, "money": money_sql, "coordinate": _coord_sql}
 
 RAW_PARSE_FAILURES_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count,
@@ -364,7 +364,7 @@ FROM silver_{child} x"""
 LATE_ARRIVING_ORDERS_SQL = f"""
 SELECT run_date, count(*) AS first_seen, count(CASE WHEN lag > 30 THEN 1 END) AS late,
   CAST(max(lag) AS INTEGER) AS max_lag_days
-FROM (SELECT run_date, date_diff('day', CAST({_ts_sql('order_purchase_timestamp')} AS DATE), CAST(run_date AS DATE)) AS lag
+FROM (SELECT run_date, date_diff('day', CAST({time_sql('order_purchase_timestamp')} AS DATE), CAST(run_date AS DATE)) AS lag
       FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY run_date, ingested_at,
               customer_id NULLS FIRST, order_status NULLS FIRST, order_purchase_timestamp NULLS FIRST,
               order_approved_at NULLS FIRST, order_delivered_carrier_date NULLS FIRST,

@@ -346,7 +346,7 @@ __all__ = ["Silver", "StoredSilver", "TRANSFORMS", "SILVER_ENTITIES", "write_sil
 TIME_TEXT_SQL = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 
 
-def _ts_sql(c: str) -> str:
+def time_sql(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, {TIME_TEXT_SQL}) THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)"
 
 
@@ -354,7 +354,7 @@ def _int_sql(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({c}) AS INTEGER) END)"
 
 
-def _money_sql(c: str) -> str:
+def money_sql(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST({c} AS DECIMAL(18,2)) END)"
 
 
@@ -362,7 +362,7 @@ def _coord_sql(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({c} AS DOUBLE) END)"
 
 
-def _newest_sql(table: str, keys: list[str], ties: list[str]) -> str:
+def newest_sql(table: str, keys: list[str], ties: list[str]) -> str:
     order = ", ".join(["run_date DESC", "ingested_at DESC"] + [f"CAST({c} AS VARCHAR) ASC NULLS FIRST" for c in ties])
     return (
         f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _rn "
@@ -377,46 +377,46 @@ def _ties(entity: str) -> list[str]:
 
 SILVER_ORDERS_SQL = f"""
 SELECT order_id, customer_id, order_status,
-  {_ts_sql('order_purchase_timestamp')} AS purchase_ts,
-  {_ts_sql('order_approved_at')} AS approved_ts,
-  {_ts_sql('order_delivered_carrier_date')} AS shipped_ts,
-  {_ts_sql('order_delivered_customer_date')} AS delivered_ts,
-  {_ts_sql('order_estimated_delivery_date')} AS estimated_ts,
-  CAST(date_diff('day', CAST({_ts_sql('order_purchase_timestamp')} AS DATE),
-                 CAST({_ts_sql('order_delivered_customer_date')} AS DATE)) AS INTEGER) AS lead_time_days,
-  CAST(date_diff('day', CAST({_ts_sql('order_estimated_delivery_date')} AS DATE),
-                 CAST({_ts_sql('order_delivered_customer_date')} AS DATE)) AS INTEGER) AS delay_days,
-  coalesce({_ts_sql('order_delivered_customer_date')} <= {_ts_sql('order_estimated_delivery_date')}, false)
+  {time_sql('order_purchase_timestamp')} AS purchase_ts,
+  {time_sql('order_approved_at')} AS approved_ts,
+  {time_sql('order_delivered_carrier_date')} AS shipped_ts,
+  {time_sql('order_delivered_customer_date')} AS delivered_ts,
+  {time_sql('order_estimated_delivery_date')} AS estimated_ts,
+  CAST(date_diff('day', CAST({time_sql('order_purchase_timestamp')} AS DATE),
+                 CAST({time_sql('order_delivered_customer_date')} AS DATE)) AS INTEGER) AS lead_time_days,
+  CAST(date_diff('day', CAST({time_sql('order_estimated_delivery_date')} AS DATE),
+                 CAST({time_sql('order_delivered_customer_date')} AS DATE)) AS INTEGER) AS delay_days,
+  coalesce({time_sql('order_delivered_customer_date')} <= {time_sql('order_estimated_delivery_date')}, false)
     AS is_on_time_delivery,
-  CAST({_ts_sql('order_purchase_timestamp')} AS DATE) AS order_purchase_date
-FROM {_newest_sql('order_headers', ['order_id'], _ties('orders'))}
+  CAST({time_sql('order_purchase_timestamp')} AS DATE) AS order_purchase_date
+FROM {newest_sql('order_headers', ['order_id'], _ties('orders'))}
 """
 
 SILVER_ORDER_ITEMS_SQL = f"""
 SELECT order_id, order_item_id, product_id, seller_id,
-  {_ts_sql('shipping_limit_date')} AS shipping_limit_ts,
-  {_money_sql('price')} AS price,
-  {_money_sql('freight_value')} AS freight_value
-FROM {_newest_sql('order_items', ['order_id', 'order_item_id'], _ties('order_items'))}
+  {time_sql('shipping_limit_date')} AS shipping_limit_ts,
+  {money_sql('price')} AS price,
+  {money_sql('freight_value')} AS freight_value
+FROM {newest_sql('order_items', ['order_id', 'order_item_id'], _ties('order_items'))}
 """
 
 SILVER_ORDER_PAYMENTS_SQL = f"""
 SELECT order_id, payment_sequential, payment_type,
   {_int_sql('payment_installments')} AS payment_installments,
-  {_money_sql('payment_value')} AS payment_value,
+  {money_sql('payment_value')} AS payment_value,
   {_int_sql('payment_installments')} > 1 AS is_installment
-FROM {_newest_sql('order_payments', ['order_id', 'payment_sequential'], _ties('order_payments'))}
+FROM {newest_sql('order_payments', ['order_id', 'payment_sequential'], _ties('order_payments'))}
 """
 
 SILVER_ORDER_REVIEWS_SQL = f"""
 SELECT review_id, order_id, {_int_sql('review_score')} AS review_score,
   review_comment_title, review_comment_message,
-  {_ts_sql('review_creation_date')} AS created_at,
-  {_ts_sql('review_answer_timestamp')} AS answered_at,
+  {time_sql('review_creation_date')} AS created_at,
+  {time_sql('review_answer_timestamp')} AS answered_at,
   CASE WHEN {_int_sql('review_score')} >= 4 THEN 'Positive'
        WHEN {_int_sql('review_score')} = 3 THEN 'Neutral' ELSE 'Negative' END AS sentiment,
   length(review_comment_message) > 1 AS has_comment
-FROM {_newest_sql('order_reviews', ['review_id'], _ties('order_reviews'))}
+FROM {newest_sql('order_reviews', ['review_id'], _ties('order_reviews'))}
 """
 
 SILVER_PRODUCTS_SQL = f"""
@@ -432,7 +432,7 @@ SELECT product_id, product_category_name,
     * coalesce({_int_sql('product_width_cm')}, 0) AS volume_cm3,
   CASE WHEN {_int_sql('product_weight_g')} < 2000 THEN 'Light'
        WHEN {_int_sql('product_weight_g')} < 10000 THEN 'Medium' ELSE 'Heavy' END AS weight_class
-FROM {_newest_sql('products', ['product_id'], _ties('products'))}
+FROM {newest_sql('products', ['product_id'], _ties('products'))}
 """
 
 SILVER_GEOLOCATION_SQL = f"""
@@ -449,17 +449,17 @@ SELECT geolocation_zip_code_prefix, lat, lng, city, state FROM (
 SILVER_CUSTOMERS_SQL = f"""
 SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
   run_date, ingested_at, source_file
-FROM {_newest_sql('customers', ['customer_id'], _ties('customers'))}
+FROM {newest_sql('customers', ['customer_id'], _ties('customers'))}
 """
 
 SILVER_SELLERS_SQL = f"""
 SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state, run_date, ingested_at, source_file
-FROM {_newest_sql('sellers', ['seller_id'], _ties('sellers'))}
+FROM {newest_sql('sellers', ['seller_id'], _ties('sellers'))}
 """
 
 SILVER_CATEGORY_NAMES_SQL = f"""
 SELECT product_category_name, product_category_name_english
-FROM {_newest_sql('category_names', ['product_category_name'], _ties('product_category_name_translation'))}
+FROM {newest_sql('category_names', ['product_category_name'], _ties('product_category_name_translation'))}
 """
 
 # Silver tables as CTEs, for reference SQL of later layers.
