@@ -188,12 +188,15 @@ FACTS = ("fact_sales", "fact_logistics")
 GOLD_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_seller", "fact_sales", "fact_logistics")
 
 
-def write_gold(lake: Lake, name: str, df: DataFrame, notes: dict[str, str] | None = None) -> int:
-    """Write one gold table: the calendar is replaced whole, the rest upserted by key; returns the rows changed."""
+def write_gold(lake: Lake, name: str, df: DataFrame, notes: dict[str, str] | None = None, complete: bool = False) -> int:
+    """Write one gold table: the calendar is replaced whole, the rest upserted by key; returns the rows changed.
+
+    If ``df`` is ``complete``, keys that it lacks are deleted.
+    """
     table = lake.table("gold", name)
     if name == "dim_date":
         return table.replace(df, notes=notes)
-    return table.upsert(df, GOLD_KEYS[name], "date_key" if name in FACTS else None, notes)
+    return table.upsert(df, GOLD_KEYS[name], "date_key" if name in FACTS else None, notes, complete)
 
 
 class StoredGold:

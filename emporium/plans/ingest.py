@@ -3,11 +3,11 @@
 A run lists the landing folders, keeps the file versions the manifest does
 not hold, reads each entity's new files in one CSV scan, appends them to
 bronze with lineage columns and only then appends the manifest.  Repeating
-a run writes nothing.  A file version already written to bronze but not
-recorded (a load that stopped between the two writes) is recognised by
-bronze rows of the same file ingested after the file's modification time;
-it is recorded without being written again.  A file rewritten after its
-load has a newer modification time and is loaded again.
+a run writes nothing.  A file version is a path with a size and a
+modification time, which bronze keeps with every row.  So a version already
+written to bronze but not recorded (a load that stopped between the two
+writes) is recognised and recorded without being written again, and a file
+that was replaced is loaded again, also by one with an earlier time.
 
 The three steps are separate functions (:func:`plan_ingest`,
 :func:`load_files`, :func:`record_files`) so callers can run, retry or
@@ -17,16 +17,15 @@ inspect them one at a time; :func:`ingest` runs all three.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from emporium.entities import ENTITIES
-from emporium.sources.bronze import BronzeStore, append_bronze, written_file_versions
+from emporium.sources.bronze import FILE_COLUMNS, BronzeStore, append_bronze, written_file_versions
 from emporium.sources.lake import Lake
 from emporium.sources.landing import check_complete, landing_inventory, normalize_headers, read_csv_text
 from emporium.sources.manifest import MANIFEST_SCHEMA, append_manifest, read_manifest, unrecorded
@@ -60,10 +59,10 @@ def plan_ingest(
     run_dates: Sequence[str] | None = None,
     source_root: str | None = None,
     entities: Sequence[str] = tuple(ENTITIES),
-    required: Sequence[str] = (),
+    required: Sequence[str] | Mapping[str, Collection[str]] = (),
 ) -> IngestPlan:
-    """List the runs, check the files (every ``required`` entity present,
-    no unknown entity) and split the unrecorded file versions into those to
+    """List the runs, check the files (every ``required`` entity present, for
+    all runs or by run, and no unknown entity) and split the unrecorded file versions into those to
     load and those only to record."""
     inventory = landing_inventory(spark, landing_root, run_dates, source_root)
     check_complete(inventory, required, entities)
@@ -74,13 +73,10 @@ def plan_ingest(
         by_entity.setdefault(r["entity"], []).append(r)
     for entity, rows in sorted(by_entity.items()):
         written = written_file_versions(lake, entity, sorted({r["run_date"] for r in rows}))
-        seen = {} if written is None else {w["source_file"]: w["_written_at"] for w in written.collect()}
+        seen = set() if written is None else {tuple(w) for w in written.collect()}
         for r in sorted(rows, key=lambda x: x["source_file"]):
-            at = seen.get(r["source_file"])
-            if at is not None and at >= r["file_mod_time"]:
-                plan.to_record.append(r)
-            else:
-                plan.to_load.append(r)
+            known = (r["source_file"], r["file_size"], r["file_mod_time"]) in seen
+            (plan.to_record if known else plan.to_load).append(r)
     return plan
 
 
@@ -94,19 +90,20 @@ def load_files(spark: SparkSession, lake: Lake, plan: IngestPlan, line_sep: str
     by_entity: dict[str, list[Row]] = {}
     for r in plan.to_load:
         by_entity.setdefault(r["entity"], []).append(r)
-    schema = StructType([StructField(n, StringType(), True) for n in ("_path", "source_file", "run_date")])
+    schema = "_path string, source_file string, run_date string, file_size long, file_mod_time timestamp"
     for entity, rows in sorted(by_entity.items()):
-        files = spark.createDataFrame([(r["path"], r["source_file"], r["run_date"]) for r in rows], schema)
+        files = spark.createDataFrame([(r["path"], *(r[c] for c in ("source_file", "run_date", *FILE_COLUMNS))) for r in rows], schema)
         files = files.withColumn("_path", _norm_path(F.col("_path")))
         raw = read_csv_text(spark, [r["path"] for r in rows], line_sep)
         data = normalize_headers(raw)
         business = data.columns
         data = data.withColumn("_path", _norm_path(F.col("_metadata.file_path")))
-        stamped = data.join(F.broadcast(files), "_path").select(
+        stamped = data.join(files, "_path").select(
             *business,
             F.lit(plan.ingested_at).cast("timestamp").alias("ingested_at"),
             "source_file",
             "run_date",
+            *FILE_COLUMNS,
         )
         append_bronze(lake, entity, stamped)
 
@@ -130,7 +127,7 @@ def ingest(
     run_dates: Sequence[str] | None = None,
     source_root: str | None = None,
     line_sep: str | None = None,
-    required: Sequence[str] = (),
+    required: Sequence[str] | Mapping[str, Collection[str]] = (),
 ) -> IngestPlan:
     """Load the unseen files of the given runs (all runs when None)."""
     plan = plan_ingest(spark, landing_root, lake, run_dates, source_root, required=required)

@@ -115,11 +115,15 @@ def gold_refresh(
     silver: Silver,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     calendar: tuple[str, str] = (DEFAULT_START, DEFAULT_END),
+    complete: bool = False,
 ) -> dict[str, DataFrame]:
-    """Replace the calendar, upsert the dimensions and facts, and return the tables as read back."""
+    """Replace the calendar, upsert the dimensions and facts, and return the tables as read back.
+
+    Rows that silver no longer gives stay, unless it is ``complete``.
+    """
     gold = Gold(silver, spark, as_of=as_of, calendar=calendar)
     for name in GOLD_TABLES:
-        write_gold(lake, name, getattr(gold, name), _built_from(name, silver, as_of))
+        write_gold(lake, name, getattr(gold, name), _built_from(name, silver, as_of), complete)
     stored = StoredGold(lake)
     return {name: getattr(stored, name) for name in GOLD_TABLES}
 

@@ -274,16 +274,17 @@ class StoredSilver(Silver):
         return self.lake.table("silver", name).read(self.versions[name]).drop(LANDED)
 
 
-def write_silver(lake: Lake, entity: str, bronze: DataFrame) -> int:
+def write_silver(lake: Lake, entity: str, bronze: DataFrame, complete: bool = False) -> int:
     """Upsert the newest versions among ``bronze`` into a silver table; returns how many rows changed.
 
-    The newest drop taken in is noted with the table.
+    The newest drop taken in is noted with the table.  If ``bronze`` is ``complete``, keys that it lacks are deleted.
     """
     newest_drop = bronze.agg(F.max("run_date")).first()[0]
     table = lake.table("silver", TABLE_NAMES[entity])
-    if newest_drop is None and table.version():
+    if newest_drop is None and table.version() and not complete:
         return 0
-    return table.upsert(TRANSFORMS[entity](bronze), silver_keys(entity), LANDED, {"newest_drop": newest_drop or ""})
+    notes = {"newest_drop": newest_drop or ""}
+    return table.upsert(TRANSFORMS[entity](bronze), silver_keys(entity), LANDED, notes, complete)
 
 
 def _silver_job(spark: SparkSession, root: str, entity: str, lake_root: str | None) -> DataFrame:

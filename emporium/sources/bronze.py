@@ -1,8 +1,9 @@
 """Bronze: every landed record as text, with lineage, partitioned by run.
 
-``<lake>/bronze/<entity>/run_date=<yyyy-MM-dd>/part-*.parquet``.  Rows are
-only ever appended.  Reading discovers partitions but keeps ``run_date`` as
-text and puts the lineage columns last, in the order of the raw tables.
+Rows are appended, one step per load; nothing else changes them but the
+erasure of persons.  Beside the lineage columns each row keeps the size and
+modification time of its file, so that a load can tell the versions of a file
+that was replaced.
 """
 
 from __future__ import annotations
@@ -11,60 +12,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from emporium.entities import LINEAGE_COLUMNS
 from emporium.sources.lake import Lake
 
+FILE_COLUMNS = ("file_size", "file_mod_time")
+
 
 class BronzeStore:
     """Bronze tables of a lake; ``entity(name)`` is None for an entity never loaded."""
 
-    def __init__(self, lake: Lake, run_dates_after: str | None = None, run_dates_until: str | None = None):
+    def __init__(self, lake: Lake):
         self.lake = lake
-        self.after = run_dates_after
-        self.until = run_dates_until
-
-    def path(self, entity: str) -> str:
-        return self.lake.path("bronze", entity)
-
-    def exists(self, entity: str) -> bool:
-        return self.lake.exists("bronze", entity)
 
     def entity(self, name: str) -> DataFrame | None:
-        if not self.exists(name):
+        """Business columns as landed, then the lineage columns."""
+        table = self.lake.table("bronze", name)
+        version = table.version()
+        if version is None:
             return None
-        spark = self.lake.spark
-        found = spark.read.parquet(self.path(name)).schema
-        fields = [f for f in found.fields if f.name != "run_date"]
-        schema = StructType(fields + [StructField("run_date", StringType(), True)])
-        df = spark.read.schema(schema).parquet(self.path(name))
-        business = [f.name for f in fields if f.name not in LINEAGE_COLUMNS]
-        df = df.select(*business, *LINEAGE_COLUMNS)
-        if self.after is not None:
-            df = df.where(F.col("run_date") > F.lit(self.after))
-        if self.until is not None:
-            df = df.where(F.col("run_date") <= F.lit(self.until))
-        return df
-
-    def restricted(self, after: str | None = None, until: str | None = None) -> "BronzeStore":
-        return BronzeStore(self.lake, after, until)
+        rows = table.read(version)
+        business = [c for c in rows.columns if c not in (*LINEAGE_COLUMNS, *FILE_COLUMNS)]
+        return rows.select(*business, *LINEAGE_COLUMNS)
 
 
 def append_bronze(lake: Lake, entity: str, rows: DataFrame) -> None:
-    """Append rows (business columns plus lineage) under their run folders."""
-    rows.write.mode("append").partitionBy("run_date").parquet(lake.path("bronze", entity))
+    """Append rows (business columns plus lineage) to their run partitions."""
+    lake.table("bronze", entity).append(rows, "run_date")
 
 
 def written_file_versions(lake: Lake, entity: str, run_dates: Sequence[str]) -> DataFrame | None:
-    """Latest ingest time of each source file already in bronze, reading only
-    the given run partitions and two columns."""
-    store = BronzeStore(lake)
-    if not store.exists(entity) or not run_dates:
+    """The file versions in bronze (source_file, file_size, file_mod_time), reading only
+    these columns of the given runs."""
+    table = lake.table("bronze", entity)
+    if table.version() is None or not run_dates:
         return None
-    df = store.entity(entity)
-    return (
-        df.where(F.col("run_date").isin(list(run_dates)))
-        .groupBy("source_file")
-        .agg(F.max("ingested_at").alias("_written_at"))
-    )
+    return table.read().where(F.col("run_date").isin(list(run_dates))).select("source_file", *FILE_COLUMNS).distinct()

@@ -37,7 +37,7 @@ def _named_version(spark: SparkSession, name: str) -> str | None:
 def _create(spark: SparkSession, name: str, table: StoredTable, version: Version, stamp: str) -> None:
     """An external table over the folders of ``version``."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in version.schema.fields)
-    folder = table.path if version.partition_by else f"{table.path}/{version.folders['']}"
+    folder = table.path if version.partition_by else f"{table.path}/{version.folders[''][0]}"
     partitioned = f"PARTITIONED BY (`{version.partition_by}`)" if version.partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION {_quoted(folder)} "
@@ -46,7 +46,7 @@ def _create(spark: SparkSession, name: str, table: StoredTable, version: Version
     if not version.partition_by:
         return
     parts = []
-    for partition, folder in version.folders.items():
+    for partition, (folder,) in version.folders.items():  # upserted tables have one folder per partition
         value = partition.split("=", 1)[1]
         value = "NULL" if value == NULL_PARTITION else _quoted(value)
         parts.append(f"PARTITION (`{version.partition_by}` = {value}) LOCATION {_quoted(f'{table.path}/{folder}')}")

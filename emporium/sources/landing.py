@@ -7,7 +7,7 @@ so file contents are never read while taking the inventory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ def landing_inventory(
 
 def check_complete(
     inventory: DataFrame,
-    required: Sequence[str] = (),
+    required: Sequence[str] | Mapping[str, Collection[str]] = (),
     known: Sequence[str] = tuple(ENTITIES),
 ) -> None:
     """Raise :class:`LandingError` before anything is written when a run
@@ -78,18 +78,22 @@ def check_complete(
     names no known entity.
 
     Drops usually carry only the entities that changed, so nothing is
-    required by default; pass every entity to insist on complete drops.
+    required by default; pass the entities that every run needs, or those of
+    each run by its date.
     Collects one row per (run_date, entity) present: a handful per run.
     """
     present = inventory.select("run_date", "entity").distinct().collect()
     by_run: dict[str, set[str]] = {}
     for r in present:
         by_run.setdefault(r["run_date"], set()).add(r["entity"])
+    by_date = isinstance(required, Mapping)
+    for run in required if by_date else ():
+        by_run.setdefault(run, set())
     for run, found in sorted(by_run.items()):
         unknown = sorted(found - set(known))
         if unknown:
             raise LandingError(f"run {run}: files of unknown entities {unknown}")
-        missing = sorted(set(required) - found)
+        missing = sorted(set(required.get(run, ()) if by_date else required) - found)
         if missing:
             raise LandingError(f"run {run}: no file (or an empty file) for {', '.join(missing)}")
 

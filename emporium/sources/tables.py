@@ -1,7 +1,7 @@
 """Parquet tables that switch to new data in one step.
 
 ``<table>/batch=<id>/...`` holds data, written once and never changed.  ``<table>/_versions/<n>.json`` names the
-folders that make up the table's n-th version, one per partition.  An update writes the partitions that it changes
+folders that make up each partition of the table's n-th version.  An update writes the partitions that it changes
 into a new batch and then publishes the next version by renaming one small file, so
 
 * a reader sees the table wholly before an update or wholly after it,
@@ -48,13 +48,18 @@ def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
 
 
+def _partition(partition_by: str | None, value: str | None) -> str:
+    """The name of the partition that holds ``value``."""
+    return f"{partition_by}={NULL_PARTITION if value is None else value}" if partition_by else ""
+
+
 class Version(NamedTuple):
     """``folders`` is keyed by partition (``date_key=2018-01-01``), or has the one key '' if there are none."""
 
     number: int
     schema: StructType
     partition_by: str | None
-    folders: dict[str, str]
+    folders: dict[str, list[str]]
     notes: dict[str, str]
 
 
@@ -95,7 +100,7 @@ class StoredTable:
         version = version or self.version()
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = [folder for name, folder in version.folders.items() if partitions is None or name in partitions]
+        folders = [f for name, found in version.folders.items() if partitions is None or name in partitions for f in found]
         if not folders:
             return self.spark.createDataFrame([], version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.path)
@@ -103,19 +108,19 @@ class StoredTable:
             found = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         return found.select(*version.schema.fieldNames())
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, list[str]]:
         """Write ``rows`` into a new batch; returns its folder per partition."""
         batch = f"batch=b{uuid.uuid4().hex[:12]}"
         if partition_by is None:
             rows.hint("rebalance").write.parquet(f"{self.path}/{batch}")
-            return {"": batch}
+            return {"": [batch]}
         # Adaptive execution splits partitions that a busy day would make large.
         with many_partitions(self.spark):
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{self.path}/{batch}")
-        return {name: f"{batch}/{name}" for name in subfolders(self.spark, f"{self.path}/{batch}")}
+        return {name: [f"{batch}/{name}"] for name in subfolders(self.spark, f"{self.path}/{batch}")}
 
     def _switch(
-        self, old: Version | None, schema: StructType, partition_by: str | None, folders: dict[str, str], notes: dict[str, str]
+        self, old: Version | None, schema: StructType, partition_by: str | None, folders: dict[str, list[str]], notes: dict[str, str]
     ) -> None:
         if old is None or (folders, notes) != (old.folders, old.notes):
             self.publish(Version(old.number + 1 if old else 1, schema, partition_by, folders, notes))
@@ -134,13 +139,50 @@ class StoredTable:
         self._switch(old, rows.schema, partition_by, folders, notes or {})
         return self.read().count() if changed is None else changed
 
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add ``rows``, repeats included.  Columns that the table lacks are added to it."""
+        old = self.version()
+        written = self._write(rows, partition_by)
+        schema, folders = rows.schema, written
+        if old is not None:
+            known = {field.name for field in old.schema}
+            schema = StructType([*old.schema, *(field for field in rows.schema if field.name not in known)])
+            folders = {name: old.folders.get(name, []) + written.get(name, []) for name in [*old.folders, *written]}
+        self._switch(old, schema, partition_by, folders, old.notes if old else {})
+
+    def remove(self, ids: DataFrame) -> int:
+        """Delete the rows that agree with a row of ``ids`` in all its columns; returns how many.
+
+        Only the partitions that hold such rows are written anew.  ``ids`` is read twice.
+        """
+        old = self.version()
+        if old is None:
+            return 0
+        stored = self.read(old)
+        place = F.col(old.partition_by).cast("string") if old.partition_by else F.lit(None).cast("string")
+        found = stored.join(ids, same_keys(stored, ids, ids.columns), "left_semi").groupBy(place.alias("place")).count().collect()
+        if not found:
+            return 0
+        touched = {_partition(old.partition_by, row["place"]) for row in found}
+        before = self.read(old, touched)
+        written = self._write(before.join(ids, same_keys(before, ids, ids.columns), "left_anti"), old.partition_by)
+        folders = {name: folders for name, folders in old.folders.items() if name not in touched} | written
+        self._switch(old, old.schema, old.partition_by, folders, old.notes)
+        return sum(row["count"] for row in found)
+
     def upsert(
-        self, source: DataFrame, keys: Sequence[str], partition_by: str | None = None, notes: dict[str, str] | None = None
+        self,
+        source: DataFrame,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        notes: dict[str, str] | None = None,
+        complete: bool = False,
     ) -> int:
         """Replace the rows whose key is in ``source``, insert new keys, keep all others; returns the rows changed.
 
-        ``source`` has one row per key.  It is read once.  Only partitions that hold a changed row, or the row it
-        replaces, are written; a row that moves to another partition leaves no copy behind.
+        ``source`` has one row per key and is read once.  If it is ``complete``, keys that it lacks are deleted.  Only
+        partitions that hold a changed row, or the row it replaces, are written; a row that moves to another
+        partition leaves no copy behind.
         """
         old = self.version()
         if old is None:
@@ -148,54 +190,43 @@ class StoredTable:
             return self.read().count()
         columns = source.columns
         compared = [c for c in columns if c != LANDED]
-        place = [F.col(partition_by).alias("_from")] if partition_by else []
+        place = F.col(partition_by).cast("string") if partition_by else F.lit(None).cast("string")
         stored = self.read(old)
-        stored = stored.select(*keys, row_digest(stored, compared).alias("_stored"), *place)
-        new = source.join(stored, same_keys(source, stored, keys), "left").where(
-            ~row_digest(source, compared).eqNullSafe(stored["_stored"])
+        stored = stored.select(*keys, row_digest(stored, compared).alias("_stored"), place.alias("_from"))
+        given = source.withColumn("_given", F.lit(True))
+        joined = given.join(stored, same_keys(given, stored, keys), "full" if complete else "left").where(
+            F.col("_given").isNull() | ~row_digest(given, compared).eqNullSafe(F.col("_stored"))
         )
         own = f"{self.path}/_changes-{uuid.uuid4().hex[:12]}"
-        extra = [F.col("_stored").isNotNull().alias("_replaces"), *([F.col("_from")] if partition_by else [])]
-        new.select(*[source[c] for c in columns], *extra).write.parquet(own)
+        values = [F.coalesce(given[c], stored[c]).alias(c) if c in keys else given[c] for c in columns]
+        joined.select(*values, "_given", "_from", F.col("_stored").isNotNull().alias("_replaces")).write.parquet(own)
         changes = self.spark.read.parquet(own)
         changed = changes.count()
         folders = old.folders
         if changed:
-            touched = self._touched(changes, partition_by)
+            places = changes.where("_given").select(place.alias("place")).union(changes.where("_replaces").select("_from"))
+            # At most all partitions of the table.
+            touched = {_partition(partition_by, row["place"]) for row in places.distinct().collect()}
             before = self.read(old, touched)
             kept = before.join(changes, same_keys(before, changes, keys), "left_anti")
-            written = self._write(kept.unionByName(changes.select(*columns)), partition_by)
-            folders = {name: folder for name, folder in old.folders.items() if name not in touched} | written
+            written = self._write(kept.unionByName(changes.where("_given").select(*columns)), partition_by)
+            folders = {name: found for name, found in old.folders.items() if name not in touched} | written
         self._switch(old, source.schema, partition_by, folders, notes or {})
         remove_own_folder(self.spark, own)
         return changed
 
-    @staticmethod
-    def _touched(changes: DataFrame, partition_by: str | None) -> set[str]:
-        """The partitions that ``changes`` come from and go to: at most all partitions of the table."""
-        if partition_by is None:
-            return {""}
-        places = changes.select(F.col(partition_by).cast("string").alias("value")).union(
-            changes.where("_replaces").select(F.col("_from").cast("string"))
-        )
-        values = [row["value"] for row in places.distinct().collect()]
-        return {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
-
     def changes_since(self, number: int) -> DataFrame:
         """The rows that are new or differ from version ``number``; only folders that changed are read."""
         old, new = self.version(number), self.version()
-        before, after = set(old.folders.values()), set(new.folders.values())
-        added = [name for name, folder in new.folders.items() if folder not in before]
-        gone = [name for name, folder in old.folders.items() if folder not in after]
-        return self.read(new, added).drop(LANDED).subtract(self.read(old, gone).drop(LANDED))
+        names = [name for name in {**old.folders, **new.folders} if old.folders.get(name) != new.folders.get(name)]
+        return self.read(new, names).drop(LANDED).subtract(self.read(old, names).drop(LANDED))
 
     def unused_folders(self) -> list[str]:
         """Batches, or partitions of them, that the current version doesn't use."""
         version = self.version()
-        used = set(version.folders.values()) if version else set()
+        used = {folder for found in version.folders.values() for folder in found} if version else set()
         unused = []
         for batch in subfolders(self.spark, self.path):
             inner = [f"{batch}/{name}" for name in subfolders(self.spark, f"{self.path}/{batch}")] or [batch]
             unused += [f"{self.path}/{folder}" for folder in inner if folder not in used]
         return unused
-

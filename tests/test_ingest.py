@@ -73,6 +73,30 @@ def test_changed_file_is_loaded_again(spark, scratch):
     assert BronzeStore(lake).entity("orders").where(F.col("run_date") == "2018-01-08").count() == 3
 
 
+def test_a_file_replaced_by_an_older_one_is_loaded(spark, scratch):
+    land = _landing(scratch)
+    lake = Lake(spark, f"{scratch}/lake")
+    ingest(spark, land, lake, source_root=scratch)
+    _write(f"{land}/2018-01-08/orders_00.csv", ORDERS_HEADER + "\n"
+           '"o9","c9","delivered","2018-01-01 11:00:00","","","2018-01-05 10:00:00",""\n', 1_400_000_000)
+    stopped = plan_ingest(spark, land, lake, source_root=scratch)
+    assert [r["source_file"] for r in stopped.to_load] == ["/landing/2018-01-08/orders_00.csv"]
+    load_files(spark, lake, stopped)  # stopped before the manifest write
+    assert not ingest(spark, land, lake, source_root=scratch).to_load
+    assert BronzeStore(lake).entity("orders").where("order_id = 'o9'").count() == 1
+    assert ingest(spark, land, lake, source_root=scratch).empty
+
+
+def test_entities_expected_of_a_run_must_be_there(spark, scratch):
+    land = _landing(scratch)
+    lake = Lake(spark, f"{scratch}/lake")
+    for expected in ({"2018-01-08": ["customers"]}, {"2018-01-15": ["orders"]}):
+        with pytest.raises(LandingError):
+            ingest(spark, land, lake, source_root=scratch, required=expected)
+    assert not lake.exists("bronze", "orders")
+    ingest(spark, land, lake, source_root=scratch, required={"2018-01-01": ["orders", "customers"], "2018-01-08": ["orders"]})
+
+
 def test_retry_after_crash_records_without_rewriting(spark, scratch):
     land = _landing(scratch)
     lake = Lake(spark, f"{scratch}/lake")
