@@ -40,7 +40,7 @@ from emporium.llm.words import in_small_blocks
 
 END_MARK = 1
 #: Bytes of words and ids that a task remembers, what a word costs beside its letters and ids, and the longest word.
-KNOWN_BYTES, WORD_BYTES, KNOWN_CHARS = 64 << 20, 160, 64
+KNOWN_BYTES, WORD_BYTES, KNOWN_CHARS = 32 << 20, 160, 64
 #: The small ones of the letters that have one lower-case form and never combine.
 PLAIN_LETTERS = [chr(c) for c in (*range(ord("a"), ord("z") + 1), *range(0xDF, 0x100)) if chr(c) != "÷"]
 #: Such letters, then punctuation other than the apostrophe.

@@ -103,3 +103,4 @@ def in_small_blocks(batches: Iterator[pa.RecordBatch], text: str, block_bytes: i
             stop = max(row + 1, int(np.searchsorted(ends, before + block_bytes, "right")))
             yield batch.slice(row, stop - row)
             row = stop
+    pa.default_memory_pool().release_unused()  # an idle worker process holds no freed memory
