@@ -2,11 +2,12 @@
 
 One HyperLogLog sketch per line gathers the sites that it occurs on.  Sketches merge by aggregation,
 so a line on millions of pages leaves each task as one small sketch.  Lines that may stand on enough sites
-are then counted exactly, and only on original pages.
+are then counted again, on original pages only: by a sketch, and exactly where that is near the threshold.
 
-A page is original if at least a third of its passages of a few words occur in no text before it (texts are
-taken in the order of their hashes).  In a group of copies and near copies only the first is original, so the
-group doesn't make its own lines boilerplate, while pages around which a site puts the same frame all count.
+A page is original if at least an eighth of it, in passages of a few words, occurs in no text before it (texts
+are taken in the order of their hashes).  Near copies share more than that, so of a group of them only the first is
+original and the group doesn't make its own lines boilerplate.  Pages around which sites put the same frame all
+count, also where the frame is most of the page.
 
 Defined cases: lines are compared without blanks at their ends; lines shorter than ``min_chars`` repeat
 by chance and stay; a NULL site counts for no site; a NULL text stays NULL; repeated rows are cleaned
@@ -24,26 +25,32 @@ from emporium.llm.tables import read_table, settled
 #: Sketches of 2^12 registers have a standard error of 1.04 / sqrt(2^12).
 LOG_REGISTERS = 12
 STANDARD_ERROR = 1.04 / 2 ** (LOG_REGISTERS / 2)
-#: Up to six words in a row, counted from the start of a line, so a changed word changes one passage.
-PASSAGE = r"(?:[^\s]+[^\S\n]*){1,6}"
+#: Up to six words of a line.  Most passages end with a word that ends in one of a few common characters, so a
+#: word that is changed, added or left out changes the passage around it and not the rest of the line.
+PASSAGE = r"\S++(?:[^\S\n]++\S++(?<![en.])){0,4}+(?:[^\S\n]++\S++)?+"
+#: Of two texts that share 80 percent of all their passages, each has a ninth that the other lacks.
+NEW_SHARE = 1 / 8
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def original_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """text_key of each text with at least a third of its passages in no text before it."""
+def original_texts(docs: DataFrame, among: DataFrame, text: str = "text") -> DataFrame:
+    """text_key of each text ``among`` those given of which ``NEW_SHARE`` or more is in no text before it."""
     passages = F.array_distinct(F.regexp_extract_all(text, F.lit(PASSAGE), 0))
+    keyed = F.transform(passages, lambda p: F.struct(F.xxhash64(p).alias("key"), F.length(p).alias("size")))
     return (
-        docs.select(F.xxhash64(text).alias("text_key"), passages.alias("passages"))
-        .select("text_key", F.size("passages").alias("n"), F.explode("passages").alias("passage"))
-        .groupBy(F.xxhash64(F.trim("passage")).alias("passage"))
-        .agg(F.min(F.struct("text_key", "n")).alias("first"))
-        .groupBy("first")
-        .count()
-        .filter("3 * count >= first.n")
-        .select("first.text_key")
+        docs.select(F.xxhash64(text).alias("text_key"), keyed.alias("passages"))
+        .join(among, "text_key", "left_semi")
+        .withColumn("total", F.aggregate("passages", F.lit(0), lambda total, p: total + p["size"]))
+        .select("text_key", "total", F.inline("passages"))
+        .groupBy("key")
+        .agg(F.min(F.struct("text_key", "total", "size")).alias("first"))
+        .groupBy("first.text_key", "first.total")
+        .agg(F.sum("first.size").alias("new"))
+        .filter(F.col("new") >= NEW_SHARE * F.col("total"))
+        .select("text_key")
     )
 
 
@@ -57,19 +64,14 @@ def boilerplate_lines(docs: DataFrame, min_sites: int, min_chars: int, text: str
         .select("text_key", "site", _line_key(F.col("line")).alias("line_key"))
     )
     unsure = max(1.0, 4 * STANDARD_ERROR * min_sites)
-    spread = (
-        lines.groupBy("line_key")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS))).alias("sites"))
-        .filter(F.col("sites") >= min_sites - unsure)
-        .select("line_key")
-    )
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS))).alias("sites")
+    spread = lines.groupBy("line_key").agg(sites).filter(F.col("sites") >= min_sites - unsure).select("line_key")
     placed = settled(lines.join(spread, "line_key").distinct())
-    framing = (
-        placed.join(original_texts(docs, text), "text_key", "left_semi")
-        .groupBy("line_key")
-        .agg(F.countDistinct("site").alias("sites"))
-        .filter(F.col("sites") >= min_sites)
-    )
+    framed = settled(placed.join(original_texts(docs, placed.select("text_key").distinct(), text), "text_key", "left_semi"))
+    estimated = framed.groupBy("line_key").agg(sites).filter(F.col("sites") >= min_sites - unsure)
+    near = estimated.filter(F.col("sites") < min_sites + unsure)
+    counted = framed.join(near, "line_key", "left_semi").groupBy("line_key").agg(F.countDistinct("site").alias("sites"))
+    framing = estimated.filter(F.col("sites") >= min_sites + unsure).union(counted.filter(F.col("sites") >= min_sites))
     return placed.join(framing, "line_key", "left_semi").groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
 
 
