@@ -9,8 +9,8 @@ Words are hashed into ``FEATURES`` columns, so the model has a fixed size.  It i
 ``sample_rows`` rated documents, chosen by a hash of their id, and applied to all.
 
 Defined cases: a NULL text is graded as one without words; ratings that are NULL or have no document teach
-nothing; without any rating there is no model and fitting fails; repeated rows are graded alike; an empty table gives an
-empty result.  All columns pass through, whatever their names.
+nothing; without any rating all grades are NULL, and the job keeps every document; repeated rows are graded alike; an
+empty table gives an empty result.  All columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def fit_quality(rated: DataFrame, docs: DataFrame, id: str = "doc_id", text: str
 
     sample = texts.mapInArrow(features, "grade int, columns array<int>, values array<float>").toArrow().combine_chunks()
     if not sample.num_rows:
-        raise ValueError("no document is rated")
+        return OrdinalModel(np.zeros(FEATURES), np.array([np.nan]))
     columns, values = sample.column("columns").combine_chunks(), sample.column("values").combine_chunks()
     row = np.repeat(np.arange(sample.num_rows), np.diff(columns.offsets.to_numpy()))
     found = Features(row, columns.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy().astype(float))
@@ -136,12 +136,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, text: str = "text") ->
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_small_blocks(batches, "text"):
             reaching = model.reaching(text_features(block.column("text")), block.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("row"), pa.array(reaching.sum(axis=1)), pa.array(reaching[:, -1])], ["row", "expected_grade", "p_top"]
-            )
+            expected, top = (pa.array(x, from_pandas=True) for x in (reaching.sum(axis=1), reaching[:, -1]))
+            yield pa.RecordBatch.from_arrays([block.column("row"), expected, top], ["row", "expected_grade", "p_top"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(grade, rows.select("row", F.lit(0.0).alias("expected_grade"), F.lit(0.0).alias("p_top")).schema)
+    return rows.mapInArrow(grade, rows.selectExpr("row", "cast(null as double) as expected_grade", "cast(null as double) as p_top").schema)
 
 
 def quality_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,4 +148,5 @@ def quality_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
     model = fit_quality(read_table(spark, folder, "labels").select("doc_id", grade.alias("grade")), docs)
-    return grade_documents(docs, model).select("row.doc_id", "expected_grade", "p_top", (F.col("p_top") >= 0.5).alias("kept"))
+    kept = F.coalesce(F.col("p_top") >= 0.5, F.lit(True)).alias("kept")
+    return grade_documents(docs, model).select("row.doc_id", "expected_grade", "p_top", kept)

@@ -101,8 +101,15 @@ def random_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
 
 
 def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
-    known = known_spans(text)
-    new = [s for s in random_spans(text, encoding) if not any(s[0] < end and start < s[1] for start, end, _ in known)]
+    """All secrets by start; both kinds of spans come in order, so one walk finds the random ones that overlap no known one."""
+    known, new = known_spans(text), []
+    passed, reach = 0, 0
+    for span in random_spans(text, encoding):
+        while passed < len(known) and known[passed][0] < span[1]:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if reach <= span[0]:
+            new.append(span)
     return sorted(known + new, key=lambda s: (s[0], [*KINDS, "random"].index(s[2])))
 
 
