@@ -44,11 +44,11 @@ def original_texts(docs: DataFrame, among: DataFrame, text: str = "text") -> Dat
         docs.select(F.xxhash64(text).alias("text_key"), keyed.alias("passages"))
         .join(among, "text_key", "left_semi")
         .withColumn("total", F.aggregate("passages", F.lit(0), lambda total, p: total + p["size"]))
-        .select("text_key", "total", F.inline("passages"))
-        .groupBy("key")
-        .agg(F.min(F.struct("text_key", "total", "size")).alias("first"))
-        .groupBy("first.text_key", "first.total")
-        .agg(F.sum("first.size").alias("new"))
+        .select("text_key", "total", F.inline_outer("passages"))  # not inline: it would cut the texts twice more, to test for empty lists
+        .groupBy("key")  # plain numbers, not a struct of them: Spark merges those by hash, without sorting all passages
+        .agg(F.min("text_key").alias("first"), F.min_by("total", "text_key").alias("total"), F.min("size").alias("size"))
+        .groupBy(F.col("first").alias("text_key"), "total")
+        .agg(F.sum("size").alias("new"))
         .filter(F.col("new") >= NEW_SHARE * F.col("total"))
         .select("text_key")
     )
