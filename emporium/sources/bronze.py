@@ -1,7 +1,7 @@
 """Bronze: every landed record as text, with lineage, partitioned by run.
 
 Rows are appended, one step per load; nothing else changes them but the
-erasure of persons.  Beside the lineage columns each row keeps the size and
+erasure of persons and the withdrawal of drops.  Beside the lineage columns each row keeps the size and
 modification time of its file, so that a load can tell the versions of a file
 that was replaced.
 """

@@ -41,8 +41,7 @@ def default_lake_root(spark: SparkSession, label: str = "lake") -> str:
 class Lake:
     """Tables under ``root/<layer>/<table>``.
 
-    Silver, gold and stream state are :class:`StoredTable`; bronze and the
-    manifest are plain Parquet folders that are only ever appended to.
+    All but the quarantine, a plain Parquet folder, are :class:`StoredTable`.
     """
 
     def __init__(self, spark: SparkSession, root: str):

@@ -12,6 +12,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from emporium.sources.lake import Lake
 
+#: Layer and name of the manifest in a lake.
+MANIFEST = ("meta", "bronze_manifest")
 MANIFEST_SCHEMA = StructType(
     [
         StructField("entity", StringType(), True),
@@ -26,9 +28,9 @@ FINGERPRINT = ["entity", "source_file", "file_size", "file_mod_time"]
 
 
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
-    if lake.exists("meta", "bronze_manifest"):
-        return lake.read("meta", "bronze_manifest", MANIFEST_SCHEMA)
-    return spark.createDataFrame([], MANIFEST_SCHEMA)
+    table = lake.table(*MANIFEST)
+    version = table.version()
+    return table.read(version) if version else spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
 def unrecorded(inventory: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -37,4 +39,4 @@ def unrecorded(inventory: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def append_manifest(lake: Lake, rows: DataFrame) -> None:
-    rows.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("append").parquet(lake.path("meta", "bronze_manifest"))
+    lake.table(*MANIFEST).append(rows.select(*MANIFEST_SCHEMA.fieldNames()))
