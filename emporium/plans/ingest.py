@@ -94,10 +94,10 @@ def load_files(spark: SparkSession, lake: Lake, plan: IngestPlan, line_sep: str
     for entity, rows in sorted(by_entity.items()):
         files = spark.createDataFrame([(r["path"], *(r[c] for c in ("source_file", "run_date", *FILE_COLUMNS))) for r in rows], schema)
         files = files.withColumn("_path", _norm_path(F.col("_path")))
-        raw = read_csv_text(spark, [r["path"] for r in rows], line_sep)
-        data = normalize_headers(raw)
+        raw = read_csv_text(spark, {r["path"]: r["file_size"] for r in rows}, line_sep)
+        data = normalize_headers(raw.drop("_path"))
         business = data.columns
-        data = data.withColumn("_path", _norm_path(F.col("_metadata.file_path")))
+        data = raw.toDF(*business, "_path").withColumn("_path", _norm_path(F.col("_path")))
         stamped = data.join(files, "_path").select(
             *business,
             F.lit(plan.ingested_at).cast("timestamp").alias("ingested_at"),
@@ -105,7 +105,7 @@ def load_files(spark: SparkSession, lake: Lake, plan: IngestPlan, line_sep: str
             "run_date",
             *FILE_COLUMNS,
         )
-        append_bronze(lake, entity, stamped)
+        append_bronze(lake, entity, stamped, grouped=True)
 
 
 def record_files(spark: SparkSession, lake: Lake, plan: IngestPlan) -> None:

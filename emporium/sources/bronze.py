@@ -36,9 +36,9 @@ class BronzeStore:
         return rows.select(*business, *LINEAGE_COLUMNS)
 
 
-def append_bronze(lake: Lake, entity: str, rows: DataFrame) -> None:
-    """Append rows (business columns plus lineage) to their run partitions."""
-    lake.table("bronze", entity).append(rows, "run_date")
+def append_bronze(lake: Lake, entity: str, rows: DataFrame, grouped: bool = False) -> None:
+    """Append rows (business columns plus lineage) to their run partitions; rows read from landing files are ``grouped``."""
+    lake.table("bronze", entity).append(rows, "run_date", grouped=grouped)
 
 
 def written_file_versions(lake: Lake, entity: str, run_dates: Sequence[str]) -> DataFrame | None:

@@ -7,15 +7,20 @@ so file contents are never read while taking the inventory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporium.entities import ENTITIES, LINEAGE_COLUMNS
 from emporium.sources.files import hadoop_path
 
 FILE_PATTERN = r"^(.*)_[0-9]+\.csv$"
+#: Bytes above which a file is first searched for fields that span lines, to let several tasks read it.
+LARGE_FILE = 64 << 20
 
 
 class LandingError(RuntimeError):
@@ -113,22 +118,58 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_csv_text(spark: SparkSession, paths: Sequence[str], line_sep: str | None = None) -> DataFrame:
-    """Read CSV files with a header, every column as text.
+def _norm_path(path: str) -> str:
+    """file:/x, file:///x and file://x name the same local file."""
+    return re.sub(r"^file:/+", "file:///", path)
 
-    Quoted fields may span lines and a doubled quote is a literal quote; an
-    empty field is NULL.  Every file's header must equal the first one's,
-    because CSV columns are matched by position.  Multi-line files cannot be
-    split, so each file is one task; many files read in parallel.
+
+def files_of_whole_lines(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """Those of ``paths`` in which every line is a record of its own, so that they can be cut at any line end.
+
+    A line that leaves a quote open continues on the next one.  Files with carriage returns or lines of blanks count
+    as not cuttable, because what these mean depends on the rest of the file.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-    )
-    if line_sep:
-        reader = reader.option("lineSep", line_sep)
-    return reader.csv(list(paths))
+    field = '(?:"[^"]*+"|[^",]*+)'
+    line, text = F.col("value"), F.replace("value", F.lit('""'), F.lit(""))
+    whole = text.rlike(f"^{field}(?:,{field})*+$") & ~line.contains("\r") & ((line == "") | (F.trim(line) != ""))
+    lines = spark.read.option("lineSep", "\n").text(list(paths)).select(F.col("_metadata.file_path").alias("path"), whole.alias("whole"))
+    found = {_norm_path(r["path"]) for r in lines.groupBy("path").agg(F.every("whole").alias("whole")).where("whole").collect()}
+    return {path for path in paths if _norm_path(path) in found}
+
+
+def read_csv_text(
+    spark: SparkSession,
+    sizes: Mapping[str, int],
+    line_sep: str | None = None,
+    schema: StructType | None = None,
+    mode: str = "FAILFAST",
+) -> DataFrame:
+    """Read CSV files with a header, every column as text, and the file of each row as ``_path``.
+
+    ``sizes`` has the bytes of each file by its path.  Quoted fields may span lines and a doubled quote is a literal
+    quote; an empty field is NULL.  Every file's header must equal ``schema``, or else the first one's, because CSV
+    columns are matched by position.  Many files are read in parallel.  One file is read by one task, but a large one
+    by many if no field in it spans lines.
+    """
+    large = [path for path, size in sizes.items() if size > LARGE_FILE]
+    cut = files_of_whole_lines(spark, large) if large and not line_sep else set()
+    frames = []
+    for multi_line, paths in ((True, [path for path in sizes if path not in cut]), (False, sorted(cut))):
+        if not paths:
+            continue
+        reader = (
+            spark.read.option("header", True)
+            .option("multiLine", multi_line)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("enforceSchema", False)
+            .option("mode", mode)
+        )
+        if line_sep:
+            reader = reader.option("lineSep", line_sep)
+        if schema is not None:
+            reader = reader.schema(schema)
+        rows = reader.csv(paths)
+        schema = rows.schema
+        frames.append(rows.select("*", F.col("_metadata.file_path").alias("_path")))
+    return reduce(DataFrame.union, frames)

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.plans.ingest import ingest, load_files, loaded_files, plan_ingest
+from emporium.sources import landing
 from emporium.sources.bronze import BronzeStore
 from emporium.sources.lake import Lake
 from emporium.sources.landing import LandingError
 from emporium.sources.manifest import read_manifest
+from emporium.streaming import bronze as stream
 
 ORDERS_HEADER = ",".join(
     '"' + c + '"'
@@ -126,3 +128,48 @@ def test_colliding_headers_are_rejected(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     with pytest.raises(LandingError):
         ingest(spark, land, lake, source_root=scratch)
+
+
+GEO_HEADER = "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state\n"
+
+
+def _large_landing(root):
+    """Made-up points; a field of the second file spans lines."""
+    points = "".join(f'"{i:05}","-23.5","-46.6","São ""{i}"", Paulo","SP"\n' for i in range(2000))
+    _write(f"{root}/landing/2018-01-01/geolocation_00.csv", GEO_HEADER + points)
+    _write(f"{root}/landing/2018-01-08/geolocation_00.csv", GEO_HEADER + points + '"99999",,,"Rio\n""de"", Janeiro","RJ"\n')
+
+
+def test_a_large_file_is_read_by_several_tasks_if_no_field_spans_lines(spark, scratch, monkeypatch):
+    _large_landing(scratch)
+    monkeypatch.setattr(landing, "LARGE_FILE", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        first, second = (f"{scratch}/landing/{run}/geolocation_00.csv" for run in ("2018-01-01", "2018-01-08"))
+        rows = landing.read_csv_text(spark, {f"file://{first}": os.path.getsize(first)})
+        assert rows.rdd.getNumPartitions() > 3
+        assert rows.where(F.col("geolocation_city") == F.concat(F.lit('São "'), F.col("geolocation_zip_code_prefix").cast("int"), F.lit('", Paulo'))).count() == 2000
+        both = landing.read_csv_text(spark, {f"file://{f}": os.path.getsize(f) for f in (first, second)})
+        assert both.count() == 4001
+        assert both.where("geolocation_state = 'RJ'").first()["geolocation_city"] == 'Rio\n"de", Janeiro'
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_stream_loads_each_record_once_across_restarts(spark, scratch, monkeypatch):
+    _large_landing(scratch)
+    monkeypatch.setattr(landing, "LARGE_FILE", 1000)
+
+    def load():
+        stream.start_bronze_stream(spark, f"{scratch}/landing", "geolocation", f"{scratch}/b", f"{scratch}/c", scratch, 1).awaitTermination()
+        return {tuple(r) for r in stream.streamed_files(spark, f"{scratch}/b", ["geolocation"]).collect()}
+
+    files = {("geolocation", f"/landing/{run}/geolocation_00.csv", run, n) for run, n in (("2018-01-01", 2000), ("2018-01-08", 2001))}
+    assert load() == files
+    # A stop after the rows were written, but before the stream noted it.
+    os.remove(f"{scratch}/c/geolocation/commits/1")
+    os.remove(f"{scratch}/c/geolocation/commits/.1.crc")
+    assert load() == files
+    _write(f"{scratch}/landing/2018-01-15/geolocation_00.csv", GEO_HEADER + '"00001",,,"Rio","RJ"\n')
+    assert load() == files | {("geolocation", "/landing/2018-01-15/geolocation_00.csv", "2018-01-15", 1)}
