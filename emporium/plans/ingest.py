@@ -98,7 +98,8 @@ def load_files(spark: SparkSession, lake: Lake, plan: IngestPlan, line_sep: str
         data = normalize_headers(raw.drop("_path"))
         business = data.columns
         data = raw.toDF(*business, "_path").withColumn("_path", _norm_path(F.col("_path")))
-        stamped = data.join(files, "_path").select(
+        # One row per file; without a shuffle the rows of a large file stay spread over many tasks.
+        stamped = data.join(F.broadcast(files), "_path").select(
             *business,
             F.lit(plan.ingested_at).cast("timestamp").alias("ingested_at"),
             "source_file",
