@@ -4,9 +4,10 @@ history and the ingest bookkeeping."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.entities import BY_RAW_TABLE, ENTITIES, LINEAGE_COLUMNS
@@ -68,14 +69,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of the values of ``columns``: 32 bytes that stand for them when rows are compared."""
+    exact = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes if c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+
+
 def duplicate_profile(table: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct rows, distinct rows ignoring ingest time, distinct keys."""
+    """Rows, distinct rows, distinct rows ignoring ingest time, distinct keys.
+
+    Digests are counted instead of whole rows, so that memory and shuffles don't grow with the length of texts.
+    """
     content = [c for c in df.columns if c != "ingested_at"]
-    return df.agg(
+    digests = df.select(
+        _digest(df, df.columns).alias("row"), _digest(df, content).alias("content"), _digest(df, _keys(table)).alias("key")
+    )
+    return digests.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
-        F.count_distinct(F.struct(*content)).alias("distinct_content"),
-        F.count_distinct(F.struct(*_keys(table))).alias("distinct_keys"),
+        F.count_distinct("row").alias("distinct_rows"),
+        F.count_distinct("content").alias("distinct_content"),
+        F.count_distinct("key").alias("distinct_keys"),
     ).select(F.lit(table).alias("table_name"), "*")
 
 
