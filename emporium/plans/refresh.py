@@ -58,12 +58,15 @@ def silver_refresh(
 ) -> dict[str, DataFrame]:
     """Upsert every silver table from ``bronze``; entities without bronze are skipped.
 
+    So are tables whose last update took in the same bronze rows, as after a refresh that was killed.
+
     Returns the tables of these entities as read back, by silver table name.
     """
     for entity in entities:
         raw = bronze.entity(entity)
         if raw is not None:
-            write_silver(lake, entity, raw)
+            state = getattr(bronze, "state", None)
+            write_silver(lake, entity, raw, source=state(entity) if state else None)
     stored = StoredSilver(lake)
     return {TABLE_NAMES[e]: stored.table(e) for e in entities if TABLE_NAMES[e] in stored.versions}
 
@@ -92,6 +95,9 @@ class DropsUntil:
         raw = self.bronze.entity(name)
         return None if raw is None else raw.where(F.col("run_date") <= F.lit(self.until))
 
+    def state(self, name: str) -> str:
+        return f"{self.bronze.state(name)} until {self.until}"
+
 
 def silver_incremental_refresh(
     spark: SparkSession, lake: Lake, bronze, entities: Sequence[str] = SILVER_ENTITIES

@@ -35,6 +35,11 @@ class BronzeStore:
         business = [c for c in rows.columns if c not in (*LINEAGE_COLUMNS, *FILE_COLUMNS)]
         return rows.select(*business, *LINEAGE_COLUMNS)
 
+    def state(self, name: str) -> str:
+        """Changes whenever the rows of an entity do."""
+        table = self.lake.table("bronze", name)
+        return f"{table.path} {table.version().number}"
+
 
 def append_bronze(lake: Lake, entity: str, rows: DataFrame, grouped: bool = False) -> None:
     """Append rows (business columns plus lineage) to their run partitions; rows read from landing files are ``grouped``."""
