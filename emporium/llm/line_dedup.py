@@ -42,9 +42,10 @@ def original_texts(docs: DataFrame, among: DataFrame, text: str = "text") -> Dat
     keyed = F.transform(passages, lambda p: F.struct(F.xxhash64(p).alias("key"), F.length(p).alias("size")))
     return (
         docs.select(F.xxhash64(text).alias("text_key"), keyed.alias("passages"))
+        .select("text_key", "passages.key", "passages.size")  # two lists of numbers take far less to shuffle than one of structs
         .join(among, "text_key", "left_semi")
-        .withColumn("total", F.aggregate("passages", F.lit(0), lambda total, p: total + p["size"]))
-        .select("text_key", "total", F.inline_outer("passages"))  # not inline: it would cut the texts twice more, to test for empty lists
+        .withColumn("total", F.aggregate("size", F.lit(0), lambda total, size: total + size))
+        .select("text_key", "total", F.inline_outer(F.arrays_zip("key", "size")))  # not inline: it would cut the texts twice more, to test for empty lists
         .groupBy("key")  # plain numbers, not a struct of them: Spark merges those by hash, without sorting all passages
         .agg(F.min("text_key").alias("first"), F.min_by("total", "text_key").alias("total"), F.min("size").alias("size"))
         .groupBy(F.col("first").alias("text_key"), "total")
@@ -80,16 +81,17 @@ def cleaned(
 ) -> DataFrame:
     """``docs`` as the column ``row``, with the cleaned text and n_removed, the number of lines taken out."""
     found = boilerplate_lines(docs, min_sites, min_chars, text, site)
-    rest = F.filter(F.split("body", "\n"), lambda line: ~F.array_contains("line_keys", _line_key(line)))
+    body = F.col("row")[text]  # a column of its own would send every text through the join twice
+    rest = F.filter(F.split(body, "\n"), lambda line: ~F.array_contains("line_keys", _line_key(line)))
     changed = F.exists("rest", lambda line: F.trim(line) != "")
     return (
-        docs.select(F.struct("*").alias("row"), F.col(text).alias("body"), F.xxhash64(text).alias("text_key"))
+        docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_key"))
         .join(found, "text_key", "left")
         .withColumn("rest", F.when(F.col("line_keys").isNotNull(), rest))
         .select(
             "row",
-            F.when(changed, F.array_join("rest", "\n")).otherwise(F.col("body")).alias("text"),
-            F.when(changed, F.size(F.split("body", "\n")) - F.size("rest")).otherwise(0).cast("long").alias("n_removed"),
+            F.when(changed, F.array_join("rest", "\n")).otherwise(body).alias("text"),
+            F.when(changed, F.size(F.split(body, "\n")) - F.size("rest")).otherwise(0).cast("long").alias("n_removed"),
         )
     )
 
