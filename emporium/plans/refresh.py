@@ -14,7 +14,7 @@ applied twice wherever the last run stopped.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ from emporium.operators.calendar import DEFAULT_END, DEFAULT_START
 from emporium.plans import gold as gold_plans
 from emporium.plans.gold import DEFAULT_AS_OF, GOLD_TABLES, Gold, StoredGold, write_gold
 from emporium.plans.reports import REPORTS, run_reports
-from emporium.plans.silver import TABLE_NAMES, Silver, StoredSilver, write_silver
+from emporium.plans.silver import TABLE_NAMES, Silver, StoredSilver, origin_note, write_silver
+from emporium.sources.bronze import BronzeStore
 from emporium.sources.catalog import name_tables
 from emporium.sources.lake import Lake, default_lake_root
 from emporium.sources.raw import RawTables
@@ -107,7 +108,7 @@ def silver_incremental_refresh(
     return silver_refresh(spark, lake, _NewerDrops(bronze, newest), entities)
 
 
-def _built_from(name: str, silver: Silver, as_of: str | _dt.datetime) -> dict[str, str]:
+def built_from(name: str, silver: Silver, as_of: str | _dt.datetime) -> dict[str, str]:
     """What a gold table notes about its origin; empty for silver that isn't stored."""
     if not isinstance(silver, StoredSilver):
         return {}
@@ -129,11 +130,35 @@ def gold_refresh(
     """
     gold = Gold(silver, spark, as_of=as_of, calendar=calendar)
     for name in GOLD_TABLES:
-        write_gold(lake, name, getattr(gold, name), _built_from(name, silver, as_of), complete)
+        write_gold(lake, name, getattr(gold, name), built_from(name, silver, as_of), complete)
     stored = StoredGold(lake)
     return {name: getattr(stored, name) for name in GOLD_TABLES}
 
 
+def refresh_if_stale(lake: Lake, entities: Iterable[str], as_of: str | _dt.datetime = DEFAULT_AS_OF) -> None:
+    """Bring the silver tables of ``entities``, and gold, in line with bronze, unless their notes say that they are."""
+    bronze = BronzeStore(lake)
+    for entity in entities:
+        version, state = lake.table("silver", TABLE_NAMES[entity]).version(), bronze.state(entity)
+        if version is None or not origin_note(state).items() <= version.notes.items():
+            write_silver(lake, entity, bronze.entity(entity), complete=True, source=state)
+    silver = StoredSilver(lake)
+    built = {name: lake.table("gold", name).version() for name in GOLD_TABLES}
+    if any(version is None or version.notes != built_from(name, silver, as_of) for name, version in built.items()):
+        gold_refresh(lake.spark, lake, silver, as_of=as_of, complete=True)
+
+
+def note_as_current(lake: Lake, entities: Iterable[str], as_of: str | _dt.datetime = DEFAULT_AS_OF) -> None:
+    """Note that the silver tables of ``entities``, and gold, agree with bronze as it is now."""
+    bronze = BronzeStore(lake)
+    for entity in entities:
+        table = lake.table("silver", TABLE_NAMES[entity])
+        table.note(table.version().notes | origin_note(bronze.state(entity)))
+    silver = StoredSilver(lake)
+    for name in GOLD_TABLES:
+        lake.table("gold", name).note(built_from(name, silver, as_of))
+
+
 def _changed_gold(lake: Lake, silver: StoredSilver, name: str, since: dict[str, str], as_of: str | _dt.datetime) -> DataFrame:
     """The rows of a gold table that a change in silver since the noted versions can have touched."""
 
@@ -176,7 +201,7 @@ def gold_incremental_refresh(
     changed = {}
     for name in GOLD_TABLES:
         version = lake.table("gold", name).version()
-        notes = _built_from(name, silver, as_of)
+        notes = built_from(name, silver, as_of)
         if version and version.notes == notes:
             changed[name] = 0
             continue
@@ -277,7 +302,6 @@ def lakehouse_refresh(
     Returns one row per report with its row count.
     """
     from emporium.plans.ingest import ingest, run_dates_of
-    from emporium.sources.bronze import BronzeStore
 
     ingest(spark, landing_root, lake, run_dates_of(spark, landing_root), source_root)
     bronze = BronzeStore(lake)

@@ -1,9 +1,11 @@
 """Erased persons are gone from every layer, and others keep their rows."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
-from emporium.entities import SILVER_ENTITIES
-from emporium.plans.erasure import PERSONAL, erase_persons, folders_to_delete
+from emporium.entities import ENTITIES, SILVER_ENTITIES
+from emporium.plans.erasure import PERSONAL, erase_persons, folders_to_delete, personal_row_counts
 from emporium.plans.gold import GOLD_TABLES, Gold
 from emporium.plans.refresh import gold_refresh, silver_refresh
 from emporium.plans.silver import Silver, StoredSilver
@@ -11,6 +13,8 @@ from emporium.sources.bronze import BronzeStore, append_bronze
 from emporium.sources.lake import Lake
 from emporium.sources.raw import RawTables
 
+NOON = datetime.datetime(2018, 3, 1, 12)
+
 
 class Remaining:
     """Raw tables without the rows of some ids, filtered plainly."""
@@ -55,3 +59,35 @@ def test_erased_persons_are_gone_for_good(spark, data_dir, scratch):
     gold_refresh(spark, lake, StoredSilver(lake))
     erase_persons(lake, persons)
     assert versions == {name: lake.table("gold", name).version().number for name in GOLD_TABLES}
+
+
+def lines(spark, entity, *rows):
+    """Made-up bronze rows: the values given, and text in all other columns."""
+    columns = ENTITIES[entity].columns
+    full = [tuple(row.get(c, "2018-01-02 03:04:05") for c in columns) + (row["run_date"], NOON, f"{entity}.csv") for row in rows]
+    return spark.createDataFrame(full, ", ".join(f"{c} string" for c in columns) + ", run_date string, ingested_at timestamp, source_file string")
+
+
+def test_erasure_removes_rows_by_id_and_leaves_nothing_to_refresh(spark, scratch):
+    lake, old, new = Lake(spark, scratch), "2018-01-01", "2018-02-01"
+    people = [{"customer_id": f"c{i}", "customer_unique_id": f"person{i}", "run_date": old} for i in (1, 2)]
+    orders = [{"order_id": f"o{i}", "customer_id": f"c{i}", "run_date": old} for i in (1, 2)]
+    filed = [("both", "o2", old), ("both", "o1", new), ("own", "o1", old), ("other", "o2", old)]
+    reviews = [{"review_id": review, "order_id": order, "run_date": run} for review, order, run in filed]
+    rows = {"customers": people, "orders": orders, "order_items": orders, "order_payments": orders, "order_reviews": reviews}
+    for entity in SILVER_ENTITIES:
+        append_bronze(lake, entity, lines(spark, entity, *rows.get(entity, [{"run_date": old}])))
+    silver_refresh(spark, lake, BronzeStore(lake))
+    gold_refresh(spark, lake, StoredSilver(lake))
+    assert {tuple(r) for r in StoredSilver(lake).order_reviews.select("review_id", "order_id").collect()} == {("both", "o1"), ("own", "o1"), ("other", "o2")}
+
+    erase_persons(lake, spark.createDataFrame([("person1",)], "customer_unique_id string"))
+    assert {tuple(r) for r in StoredSilver(lake).order_reviews.select("review_id", "order_id").collect()} == {("both", "o2"), ("other", "o2")}
+    assert set(personal_row_counts(lake).values()) == {1, 2}
+    gold = Gold(Silver(BronzeStore(lake)), spark)
+    for name in GOLD_TABLES:
+        assert same_rows(lake.table("gold", name).read(), getattr(gold, name)), name
+
+    versions = {name: version.number for name, version in StoredSilver(lake).versions.items()}
+    silver_refresh(spark, lake, BronzeStore(lake))
+    assert versions == {name: version.number for name, version in StoredSilver(lake).versions.items()}
