@@ -135,13 +135,18 @@ def gold_refresh(
     return {name: getattr(stored, name) for name in GOLD_TABLES}
 
 
+def is_current(lake: Lake, entity: str) -> bool:
+    """Whether the silver table of an entity notes that it took in bronze as it is now."""
+    version = lake.table("silver", TABLE_NAMES[entity]).version()
+    return version is not None and origin_note(BronzeStore(lake).state(entity)).items() <= version.notes.items()
+
+
 def refresh_if_stale(lake: Lake, entities: Iterable[str], as_of: str | _dt.datetime = DEFAULT_AS_OF) -> None:
     """Bring the silver tables of ``entities``, and gold, in line with bronze, unless their notes say that they are."""
     bronze = BronzeStore(lake)
     for entity in entities:
-        version, state = lake.table("silver", TABLE_NAMES[entity]).version(), bronze.state(entity)
-        if version is None or not origin_note(state).items() <= version.notes.items():
-            write_silver(lake, entity, bronze.entity(entity), complete=True, source=state)
+        if not is_current(lake, entity):
+            write_silver(lake, entity, bronze.entity(entity), complete=True, source=bronze.state(entity))
     silver = StoredSilver(lake)
     built = {name: lake.table("gold", name).version() for name in GOLD_TABLES}
     if any(version is None or version.notes != built_from(name, silver, as_of) for name, version in built.items()):

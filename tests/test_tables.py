@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.operators.versions import newest_version
+from emporium.sources.files import subfolders
 from emporium.sources.tables import LANDED, StoredTable
 
 
@@ -135,3 +136,19 @@ def test_newest_version_rule(spark):
     ).withColumn("ingested_at", F.timestamp_seconds("t")).drop("t")
     got = {r["k"]: r["v"] for r in newest_version(df, ["k"]).collect()}
     assert got == {"k1": "new", "k2": "a", "k3": None, None: "n2"}
+
+
+def test_whole_partitions_are_dropped_unread_and_upserts_keep_to_their_keys(spark, scratch):
+    table = StoredTable(spark, f"{scratch}/drops")
+    rows = spark.createDataFrame([(1, "one", "a"), (2, "two", "b"), (3, "three", "b"), (4, "four", "c")], "id int, word string, run string")
+    table.append(rows, "run")
+    batches = subfolders(spark, table.path)
+    assert table.remove(spark.createDataFrame([("b",)], "run string")) == 2
+    assert subfolders(spark, table.path) == batches
+    assert {r.id for r in table.read().collect()} == {1, 4}
+
+    kept = StoredTable(spark, f"{scratch}/keys")
+    kept.upsert(rows, ["id"])
+    named = spark.createDataFrame([(1,), (2,)], "id int")
+    assert kept.upsert(spark.createDataFrame([(1, "uno", "a")], rows.schema), ["id"], complete=True, within=named) == 2
+    assert {(r.id, r.word) for r in kept.read().collect()} == {(1, "uno"), (3, "three"), (4, "four")}
